@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -36,6 +37,8 @@ def _norm(value):
         value = value.item()
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
     return value
 
 

@@ -49,3 +49,30 @@ def test_job_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
+
+
+from matchday.plans import events, events_sql
+
+EVENT_CASES = {
+    "backfill_live_events": (events.backfill_live_events, events_sql.BACKFILL_LIVE_EVENTS),
+    "event_rejects": (events.event_rejects, events_sql.EVENT_REJECTS),
+    "latest_events": (events.latest_events, events_sql.LATEST_EVENTS),
+    "event_type_distribution": (events.event_type_distribution,
+                                events_sql.EVENT_TYPE_DISTRIBUTION),
+    "duplicate_events": (events.duplicate_events, events_sql.DUPLICATE_EVENTS),
+    "late_events": (events.late_events, events_sql.LATE_EVENTS),
+    "match_event_summary": (events.match_event_summary, events_sql.MATCH_EVENT_SUMMARY),
+    "cards_per_team": (events.cards_per_team, events_sql.CARDS_PER_TEAM),
+    "event_team_mismatch": (events.event_team_mismatch, events_sql.EVENT_TEAM_MISMATCH),
+    "event_minute_buckets": (events.event_minute_buckets, events_sql.EVENT_MINUTE_BUCKETS),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(EVENT_CASES))
+def test_event_job_matches_reference_sql(spark, name, folder):
+    import os
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), folder)
+    job, sql = EVENT_CASES[name]
+    assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
