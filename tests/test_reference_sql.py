@@ -76,3 +76,28 @@ def test_event_job_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql = EVENT_CASES[name]
     assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
+
+
+from matchday.plans import quality, quality_sql
+
+QUALITY_CASES = {
+    "constraint_violations": (quality.constraint_violations, quality_sql.CONSTRAINT_VIOLATIONS),
+    "orphan_references": (quality.orphan_references, quality_sql.ORPHAN_REFERENCES),
+    "recent_match_count": (quality.recent_match_count, quality_sql.RECENT_MATCH_COUNT),
+    "quality_gate": (quality.quality_gate, quality_sql.QUALITY_GATE),
+    "winner_goal_mismatch": (quality.winner_goal_mismatch, quality_sql.WINNER_GOAL_MISMATCH),
+    "standings_arithmetic_check": (quality.standings_arithmetic_check,
+                                   quality_sql.STANDINGS_ARITHMETIC_CHECK),
+    "standings_reconciliation": (quality.standings_reconciliation,
+                                 quality_sql.STANDINGS_RECONCILIATION),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUALITY_CASES))
+def test_quality_job_matches_reference_sql(spark, name, folder):
+    import os
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), folder)
+    job, sql = QUALITY_CASES[name]
+    assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
