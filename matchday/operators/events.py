@@ -23,7 +23,7 @@ LIVE_COLUMNS = ["topic_partition", "record_offset", "match_id", "home_team", "aw
                 "event_type", "team", "minute", "event_time"]
 
 
-def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
+def latest_events(events: DataFrame, n: int = 50, extra: list[str] | None = None) -> DataFrame:
     """The ``n`` valid events that arrived last, ranked 1 = last arrival.
 
     Arrival is broker time, then partition, then offset, not event time.  The
@@ -32,7 +32,7 @@ def latest_events(events: DataFrame, n: int = 50) -> DataFrame:
     """
     top = events.orderBy(*arrival_desc()).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*arrival_desc())).alias("arrival_rank"),
-                      *LIVE_COLUMNS)
+                      *LIVE_COLUMNS, *(extra or []))
 
 
 def event_type_distribution(latest: DataFrame) -> DataFrame:
