@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ class Load:
     team_docs: DataFrame
     team_items: DataFrame
     match_docs: DataFrame
+    unchecked_match_items: DataFrame
     match_items: DataFrame
     standings_docs: DataFrame
     standings_entries: DataFrame
@@ -33,18 +35,34 @@ class Load:
     load_time: object
 
 
-def prepare_load(payloads: DataFrame, stored_teams: DataFrame, load_time) -> Load:
+def prepare_load(payloads: DataFrame, stored_teams: DataFrame, load_time,
+                 persist: bool = False) -> Load:
+    """Parse and validate one batch of landed documents.
+
+    With ``persist`` the de-duplicated documents are kept (memory, then
+    disk) for the several steps that read them; a load batch is one day's
+    landed documents.
+    """
     documents = tracked_documents(payloads)
+    if persist:
+        documents = documents.persist(StorageLevel.MEMORY_AND_DISK)
     comp_docs = docs_ops.competition_documents(documents)
     accepted = docs_ops.accepted_competitions(comp_docs)
     team_docs, team_items = docs_ops.team_items(documents)
     accepted_teams = team_items.where(F.col("doc_rule").isNull() & F.col("item_rule").isNull())
     merged_teams = merge.upsert_teams(distinct_by_id(stored_teams), accepted_teams, load_time)
-    match_docs, match_items = docs_ops.match_items(documents, accepted)
-    match_items = docs_ops.mark_unknown_teams(match_items, merged_teams.select("id"))
+    match_docs, unchecked = docs_ops.match_items(documents, accepted)
+    match_items = docs_ops.mark_unknown_teams(unchecked, merged_teams.select("id"))
     standings_docs, entries = docs_ops.standings_entries(documents, accepted)
-    return Load(documents, comp_docs, accepted, team_docs, team_items, match_docs, match_items,
-                standings_docs, entries, merged_teams, load_time)
+    return Load(documents, comp_docs, accepted, team_docs, team_items, match_docs, unchecked,
+                match_items, standings_docs, entries, merged_teams, load_time)
+
+
+def use_merged_teams(load: Load, merged_teams: DataFrame) -> None:
+    """Check match items against an already written merged teams table."""
+    load.merged_teams = merged_teams
+    load.match_items = docs_ops.mark_unknown_teams(load.unchecked_match_items,
+                                                   merged_teams.select("id"))
 
 
 def merged_competitions(load: Load, stored: DataFrame) -> DataFrame:
