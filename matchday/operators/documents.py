@@ -34,10 +34,10 @@ def _doc_rule(keys: Column, listed: Column | None = None) -> Column:
 def competition_documents(docs: DataFrame) -> DataFrame:
     """Competition documents with id, country and the document rule (NULL = accepted)."""
     c = docs.where(F.col("endpoint") == "competition")
-    parsed = F.from_json("body", schemas.COMPETITION_DOC)
+    c = c.select(*DOC_COLUMNS, "keys", F.from_json("body", schemas.COMPETITION_DOC).alias("_doc"))
     c = c.select(*DOC_COLUMNS, "keys",
-                 lenient_long(parsed["id"]).alias("competition_id"),
-                 parsed["area"]["name"].alias("country"))
+                 lenient_long(F.col("_doc")["id"]).alias("competition_id"),
+                 F.col("_doc")["area"]["name"].alias("country"))
     rule = _doc_rule(F.col("keys")).when(F.col("competition_id").isNull(), F.lit("missing_id"))
     return c.withColumn("doc_rule", rule)
 
@@ -66,7 +66,9 @@ def team_items(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Team documents and their items, typed, with the item rule (NULL = accepted)."""
     d = _listed(docs, "teams", "teams")
     items = _explode(d)
-    t = F.from_json("item", schemas.TEAM_ITEM)
+    items = items.select(*DOC_COLUMNS, "doc_rule", "position",
+                         F.from_json("item", schemas.TEAM_ITEM).alias("_t"))
+    t = F.col("_t")
     items = items.select(
         *DOC_COLUMNS, "doc_rule", "position",
         lenient_long(t["id"]).alias("id"), t["name"].alias("name"),
@@ -95,8 +97,12 @@ def match_items(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataFrame,
              F.col("doc_rule"),
              F.when(F.col("competition_id").isNull(), F.lit("no_competition")))))
     items = _explode(d, "competition_id")
-    m = F.from_json("item", schemas.MATCH_ITEM)
     keys = F.json_object_keys("item")
+    items = items.select(*DOC_COLUMNS, "doc_rule", "position", "competition_id",
+                         F.from_json("item", schemas.MATCH_ITEM).alias("_m"),
+                         (keys.isNotNull() & has_key(keys, "homeTeam") & has_key(keys, "awayTeam"))
+                         .alias("has_sides"))
+    m = F.col("_m")
     items = items.select(
         *DOC_COLUMNS, "doc_rule", "position", "competition_id",
         lenient_long(m["id"]).alias("id"),
@@ -107,9 +113,7 @@ def match_items(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataFrame,
         parse_zoneless_timestamp(m["utcDate"]).alias("match_date"),
         lenient_int(m["score"]["fullTime"]["home"]).alias("home_goals"),
         lenient_int(m["score"]["fullTime"]["away"]).alias("away_goals"),
-        m["score"]["winner"].alias("winner"),
-        (keys.isNotNull() & has_key(keys, "homeTeam") & has_key(keys, "awayTeam"))
-        .alias("has_sides"))
+        m["score"]["winner"].alias("winner"), "has_sides")
     rule = (F.when(F.col("id").isNull(), F.lit("missing_id"))
              .when(~F.col("has_sides"), F.lit("missing_team_key")))
     return (d.drop("competition_id", "items"),
@@ -147,7 +151,8 @@ def standings_entries(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataF
     whole document with ``missing_field``.
     """
     s = docs.where(F.col("endpoint") == "standings")
-    p = F.from_json("body", schemas.STANDINGS_DOC)
+    s = s.select(*DOC_COLUMNS, "keys", F.from_json("body", schemas.STANDINGS_DOC).alias("_p"))
+    p = F.col("_p")
     s = s.select(*DOC_COLUMNS, "keys", p["standings"].alias("stages"),
                  season_year(p["season"]["startDate"]).alias("season_year"))
     s = s.join(F.broadcast(accepted_comps), ["sync_id", "code"], "left")
@@ -156,7 +161,9 @@ def standings_entries(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataF
     entries = stages.select(
         "sync_id", "code", "stage_position", F.col("stage")["group"].alias("group_name"),
         F.posexplode(F.col("stage")["table"]).alias("entry_position", "entry"))
-    e = F.from_json("entry", schemas.STANDINGS_ENTRY)
+    entries = entries.select("sync_id", "code", "stage_position", "entry_position", "group_name",
+                             F.from_json("entry", schemas.STANDINGS_ENTRY).alias("_e"))
+    e = F.col("_e")
     entries = entries.select(
         "sync_id", "code", "stage_position", "entry_position", "group_name",
         lenient_long(e["team"]["id"]).alias("team_id"),
@@ -185,9 +192,11 @@ def standings_entries(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataF
 
 def flat_matches(docs: DataFrame) -> DataFrame:
     """Every match item of valid match documents as one typed row, unmerged."""
-    items = _explode(_listed(docs, "matches", "matches"))
-    m = F.from_json("item", schemas.MATCH_ITEM)
-    return items.where(F.col("doc_rule").isNull()).select(
+    items = (_explode(_listed(docs, "matches", "matches")).where(F.col("doc_rule").isNull())
+             .select("sync_id", "code", "position",
+                     F.from_json("item", schemas.MATCH_ITEM).alias("_m")))
+    m = F.col("_m")
+    return items.select(
         "sync_id", "code", F.col("position").cast("int"),
         lenient_long(m["id"]).alias("id"),
         lenient_long(m["homeTeam"]["id"]).alias("home_team_id"),
@@ -210,7 +219,8 @@ def flat_teams(docs: DataFrame) -> DataFrame:
 def flat_standings(docs: DataFrame) -> DataFrame:
     """Entries of TOTAL stages of valid standings documents, figures as sent."""
     s = docs.where((F.col("endpoint") == "standings") & F.col("keys").isNotNull())
-    p = F.from_json("body", schemas.STANDINGS_DOC)
+    s = s.select("sync_id", "code", F.from_json("body", schemas.STANDINGS_DOC).alias("_p"))
+    p = F.col("_p")
     s = s.select("sync_id", "code", p["standings"].alias("stages"),
                  season_year(p["season"]["startDate"]).alias("season_year"))
     stages = s.select("sync_id", "code", "season_year",
@@ -220,7 +230,10 @@ def flat_standings(docs: DataFrame) -> DataFrame:
         "sync_id", "code", F.col("stage_position").cast("int"),
         F.posexplode(F.col("stage")["table"]).alias("entry_position", "entry"),
         F.col("stage")["group"].alias("group_name"), "season_year")
-    e = F.from_json("entry", schemas.STANDINGS_ENTRY)
+    entries = entries.select("sync_id", "code", "stage_position", "entry_position", "group_name",
+                             "season_year", F.from_json("entry", schemas.STANDINGS_ENTRY)
+                             .alias("_e"))
+    e = F.col("_e")
     return entries.select(
         "sync_id", "code", "stage_position", F.col("entry_position").cast("int"), "group_name",
         "season_year", lenient_long(e["team"]["id"]).alias("team_id"),

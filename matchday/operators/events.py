@@ -61,20 +61,24 @@ def late_events(events: DataFrame, allowed_minutes: int = 5,
     that arrived strictly before it, across all partitions.  A running maximum
     over one global order would put every record in one task, so arrival is
     cut into time blocks (``date_trunc(block, broker_time)``): each block's
-    maximum goes into a small table (one row per block) whose prefix maximum
-    is broadcast back, and inside a block a window gives the running maximum.
+    maximum goes into a small table (one row per block, so its size is
+    bounded by the time span, not the data) whose prefix maximum is broadcast
+    back, and inside a block a window gives the running maximum.
     """
     timed = (events.where(F.col("event_time").isNotNull())
              .select(*LIVE_COLUMNS, "broker_time")
              .withColumn("_block", F.date_trunc(block, F.col("broker_time").cast("timestamp"))))
-    block_max = timed.groupBy("_block").agg(F.max("event_time").alias("_bmax"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("_block", F.max("_bmax").over(before).alias("_prefix"))
     inside = (Window.partitionBy("_block").orderBy(*arrival_asc())
                     .rowsBetween(Window.unboundedPreceding, -1))
-    marked = (timed.join(F.broadcast(prefix), "_block")
-                   .withColumn("_inside", F.max("event_time").over(inside))
-                   .withColumn("high_water", F.greatest("_prefix", "_inside")))
+    # Both windows share one shuffle by block; the block table below reads
+    # the same shuffle, so the topic is decoded once.
+    marked = (timed.withColumn("_inside", F.max("event_time").over(inside))
+                   .withColumn("_bmax", F.max("event_time").over(Window.partitionBy("_block"))))
+    block_max = marked.groupBy("_block").agg(F.max("_bmax").alias("_bmax"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select("_block", F.max("_bmax").over(before).alias("_prefix"))
+    marked = (marked.join(F.broadcast(prefix), "_block")
+                    .withColumn("high_water", F.greatest("_prefix", "_inside")))
     seconds = (F.unix_micros(F.col("high_water").cast("timestamp"))
                - F.unix_micros(F.col("event_time").cast("timestamp")))
     return (marked.where(F.col("event_time")

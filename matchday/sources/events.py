@@ -22,20 +22,35 @@ DECODED_COLUMNS = ["match_id", "home_team", "away_team", "event_type", "team", "
 ARRIVAL_COLUMNS = ["broker_time", "topic_partition", "record_offset"]
 
 
-def reject_reason(payload: Column, keys: Column) -> Column:
-    """Why a record cannot be stored, or NULL when it is valid."""
+def is_valid(payload: Column) -> Column:
+    """True when the payload is a JSON object holding all seven keys.
+
+    The keys are extracted once: the test is a single expression, so a
+    filter on it parses each payload's keys one time.
+    """
+    required = F.array(*[F.lit(k) for k in schemas.EVENT_KEYS])
+    found = F.size(F.array_intersect(F.json_object_keys(payload), required))
+    return F.coalesce(found == F.lit(len(schemas.EVENT_KEYS)), F.lit(False))
+
+
+def reject_reason(payload: Column) -> Column:
+    """Why a record cannot be stored, or NULL when it is valid.
+
+    The detailed reason (first missing key in the listed order) is only
+    worked out for invalid records.
+    """
+    keys = F.json_object_keys(payload)
     reason = F.when(payload.isNull(), F.lit("null_payload")).when(keys.isNull(),
                                                                   F.lit("invalid_json"))
     for key in schemas.EVENT_KEYS:
         reason = reason.when(~has_key(keys, key), F.lit(f"missing_key:{key}"))
-    return reason
+    return F.when(is_valid(payload), F.lit(None).cast("string")).otherwise(reason)
 
 
 def classify(messages: DataFrame) -> DataFrame:
     """Add ``_reason`` (NULL when valid) and the parsed payload ``_event``."""
-    keys = F.json_object_keys("payload")
     return messages.select(
-        "*", reject_reason(F.col("payload"), keys).alias("_reason"),
+        "*", reject_reason(F.col("payload")).alias("_reason"),
         F.from_json("payload", schemas.EVENT_PAYLOAD).alias("_event"))
 
 
@@ -58,16 +73,18 @@ def decode_events(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     and broker time).
     """
     keep = ARRIVAL_COLUMNS if keep is None else keep
-    classified = classify(messages)
-    return classified.where(F.col("_reason").isNull()).select(
-        *keep, *decoded_columns(F.col("_event")))
+    # Parse into one struct column first: selecting fields straight off
+    # from_json lets the optimizer split it into one parse per field.
+    parsed = (messages.where(is_valid(F.col("payload")))
+              .select(*keep, F.from_json("payload", schemas.EVENT_PAYLOAD).alias("_event")))
+    return parsed.select(*keep, *decoded_columns(F.col("_event")))
 
 
 def event_rejects(messages: DataFrame) -> DataFrame:
     """Records that cannot be stored, with the reason."""
-    return (classify(messages).where(F.col("_reason").isNotNull())
+    return (messages.where(~is_valid(F.col("payload")))
             .select("topic_partition", "record_offset", "broker_time", "payload",
-                    F.col("_reason").alias("reason")))
+                    reject_reason(F.col("payload")).alias("reason")))
 
 
 def live_event_rows(messages: DataFrame) -> DataFrame:
