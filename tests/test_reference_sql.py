@@ -101,3 +101,32 @@ def test_quality_job_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql = QUALITY_CASES[name]
     assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
+
+
+from matchday.plans import loading, loading_sql
+
+LOADING_CASES = {
+    "flatten_matches": (loading.flatten_matches, loading_sql.FLATTEN_MATCHES),
+    "flatten_teams": (loading.flatten_teams, loading_sql.FLATTEN_TEAMS),
+    "flatten_standings": (loading.flatten_standings, loading_sql.FLATTEN_STANDINGS),
+    "upsert_competitions": (loading.upsert_competitions, loading_sql.UPSERT_COMPETITIONS),
+    "upsert_teams": (loading.upsert_teams, loading_sql.UPSERT_TEAMS),
+    "upsert_matches": (loading.upsert_matches, loading_sql.UPSERT_MATCHES),
+    "append_standings": (loading.append_standings, loading_sql.APPEND_STANDINGS),
+    "payload_rejects": (loading.payload_rejects, loading_sql.PAYLOAD_REJECTS),
+    "team_name_history": (loading.team_name_history, loading_sql.TEAM_NAME_HISTORY),
+    "position_changes": (loading.position_changes, loading_sql.POSITION_CHANGES),
+    "rescheduled_matches": (loading.rescheduled_matches, loading_sql.RESCHEDULED_MATCHES),
+    "match_status_transitions": (loading.match_status_transitions,
+                                 loading_sql.MATCH_STATUS_TRANSITIONS),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+@pytest.mark.parametrize("name", sorted(LOADING_CASES))
+def test_loading_job_matches_reference_sql(spark, name, folder):
+    import os
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), folder)
+    job, sql = LOADING_CASES[name]
+    assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
