@@ -75,25 +75,23 @@ def result_edges(finished: DataFrame) -> DataFrame:
     return f.select(F.inline(arcs)).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-# Largest score vector (teams) broadcast to the edge partitions; beyond it the
-# iteration joins by shuffling instead.
-BROADCAST_VERTICES = 2_000_000
-
-
 def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 500) -> DataFrame:
+             max_iterations: int = 1000, steps_per_pass: int = 20) -> DataFrame:
     """Stationary score of a random walk from losers to winners.
 
     s(v) = (1 - d) / N + d * (sum_u s(u) w(u, v) / out(u) + dangling / N),
-    where dangling is the score held by teams with no out-weight.  Power
-    iteration until the L1 change of one step is below ``tolerance``.
-
-    The transition list is hash-partitioned by destination once and cached,
-    so summing the inflow per team needs no shuffle.  When the
-    number of teams is at most ``BROADCAST_VERTICES`` the score vector is
-    broadcast to the edge partitions; otherwise both joins shuffle.  Each
-    step is materialised, so plans never grow, and one small job per step
-    gives its L1 change and the dangling mass for the next step.
+    where dangling is the score held by teams with no out-weight.
+
+    With dangling mass spread uniformly, s is proportional to the solution
+    of x = 1 / N + d * P^T x (P the transition matrix, zero rows for teams
+    without out-weight): s = x / sum(x).  Iterating on x needs no global sum
+    per step, so ``steps_per_pass`` steps are chained in one plan (each a
+    shuffle join of the edge list with the current vector and a grouped
+    sum), then materialised below the checkpoint folder; one small job per
+    pass gives the relative L1 change of the last step, and iteration stops
+    below ``tolerance``.  Adaptive execution is paused while iterating: its
+    per-stage re-planning costs more than it saves on these many small,
+    evenly sized shuffles.
     """
     spark = finished.sparkSession
     store = StepStore(spark, "pagerank")
@@ -104,41 +102,39 @@ def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("id").alias("team_id"), F.lit(0.0).alias("score"))
-    small = n <= BROADCAST_VERTICES
     edges = result_edges(f)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    transitions = (edges.join(out, "src")
-                   .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-                   .repartition(parts, "dst").cache())
-    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    scores = store.put(vertices.join(has_out, "id", "left")
-                  .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                          F.lit(1.0 / n).alias("score")))
-    dangling = scores.where(~F.col("has_out")).select(
-        F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
+    transitions = store.put(edges.join(out, "src")
+                            .select("src", "dst", (F.col("w") / F.col("out")).alias("p")),
+                            pin=True)
 
-    for _ in range(max_iterations):
-        source = maybe_broadcast(scores.select(F.col("id").alias("src"), "score"))
-        flow = (transitions.join(source, "src")
+    def step(x: DataFrame) -> DataFrame:
+        flow = (transitions.join(x.select(F.col("id").alias("src"), "x"), "src")
                 .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("p") * F.col("score")).alias("inflow")))
-        new = store.put(scores.join(maybe_broadcast(flow), "id", "left").select(
-            "id", "has_out", F.col("score").alias("previous"),
-            (F.lit((1 - damping) / n)
-             + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
-            .alias("score")))
-        delta, dangling = new.select(
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))).first()
-        scores = new.drop("previous")
-        if delta < tolerance:
-            break
-    transitions.unpersist()
-    return scores.select(F.col("id").alias("team_id"), "score")
+                .agg(F.sum(F.col("p") * F.col("x")).alias("inflow")))
+        return vertices.join(flow, "id", "left").select(
+            "id", (F.lit(1.0 / n) + damping * F.coalesce("inflow", F.lit(0.0))).alias("x"))
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        x = store.put(vertices.select("id", F.lit(1.0 / n).alias("x")))
+        total, done = 1.0, 0
+        while done < max_iterations:
+            current = x
+            for _ in range(steps_per_pass - 1):
+                current = step(current)
+            last = step(current).join(current.select("id", F.col("x").alias("prev")), "id")
+            x_full = store.put(last)
+            done += steps_per_pass
+            total, change = x_full.select(F.sum("x"),
+                                          F.sum(F.abs(F.col("x") - F.col("prev")))).first()
+            x = x_full.select("id", "x")
+            if change / total < tolerance:
+                break
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return x.select(F.col("id").alias("team_id"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 ELO_SCHEMA = T.StructType([T.StructField("team_id", T.LongType()),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.functions.ordering import with_global_row_number
 from matchday.operators import graph
 from matchday.operators.matches import finished_matches
 from matchday.plans.common import table
@@ -19,8 +20,9 @@ def team_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of the loser-to-winner graph, ranked (ties by team id)."""
     scores = graph.pagerank(finished_matches(table(spark, tables_dir, "matches")))
-    w = Window.orderBy(F.col("score").desc(), F.col("team_id"))
-    return scores.select("team_id", "score", F.row_number().over(w).alias("strength_rank"))
+    ranked = with_global_row_number(scores, [F.col("score").desc(), F.col("team_id")],
+                                    "strength_rank")
+    return ranked.select("team_id", "score", "strength_rank")
 
 
 def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
