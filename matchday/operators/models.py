@@ -87,6 +87,31 @@ def _log_loss(scored: DataFrame, prob_cols: list[str]) -> DataFrame:
     return scored.select((-F.log(F.greatest(p, F.lit(1e-15)))).alias("loss"))
 
 
+REG_GRID = (0.003, 0.03, 0.3, 3.0)
+
+
+def choose_regularisation(labelled: DataFrame, pipeline, share: float = 0.1) -> float:
+    """Pick the regularisation with the lowest log loss on the latest ``share`` of ``labelled``.
+
+    Intercepts are not penalised, so a strong penalty falls back to the base
+    rates: when the features carry no signal the choice does not overfit.
+    """
+    micros = F.unix_micros(F.col("match_date").cast("timestamp"))
+    cutoff = labelled.select(F.percentile_approx(micros, 1.0 - share, 10_000)).first()[0]
+    fit_part, check_part = labelled.where(micros <= cutoff), labelled.where(micros > cutoff)
+    if cutoff is None or check_part.limit(1).count() == 0:
+        return REG_GRID[-1]
+    best, best_loss = REG_GRID[-1], math.inf
+    probs = vector_to_array("probability")
+    for reg in REG_GRID:
+        scored = pipeline(reg).fit(fit_part).transform(check_part).select(
+            "label", probs[0].alias("p0"), probs[1].alias("p1"), probs[2].alias("p2"))
+        loss = _log_loss(scored, ["p0", "p1", "p2"]).agg(F.avg("loss")).first()[0]
+        if loss is not None and loss < best_loss:
+            best, best_loss = reg, loss
+    return best
+
+
 def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
     """Fit on finished matches and score the upcoming ones.
 
@@ -111,13 +136,14 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
     micros = F.unix_micros(F.col("match_date").cast("timestamp"))
     train, held = labelled.where(micros <= cutoff), labelled.where(micros > cutoff)
 
-    def pipeline():
+    def pipeline(reg: float):
         return Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=0.01, maxIter=100)])
+            LogisticRegression(family="multinomial", regParam=reg, maxIter=100)])
 
-    evaluation = pipeline().fit(train)
+    reg = choose_regularisation(train, pipeline)
+    evaluation = pipeline(reg).fit(train)
     probs = vector_to_array("probability")
     held_scored = evaluation.transform(held).select(
         "label", probs[0].alias("p0"), probs[1].alias("p1"), probs[2].alias("p2"))
@@ -131,10 +157,11 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
     n_held = held.count()
     spark = matches.sparkSession
     report = spark.createDataFrame(
-        [(float(model_loss or math.nan), float(base_loss or math.nan), n_train, n_held)],
-        "holdout_log_loss double, base_rate_log_loss double, n_train bigint, n_holdout bigint")
+        [(float(model_loss or math.nan), float(base_loss or math.nan), n_train, n_held, reg)],
+        "holdout_log_loss double, base_rate_log_loss double, n_train bigint, n_holdout bigint, "
+        "reg_param double")
 
-    final = pipeline().fit(labelled)
+    final = pipeline(reg).fit(labelled)
     upcoming = (m.where(F.col("status").isin("SCHEDULED", "TIMED")).select("id")
                 .join(features, "id", "left").na.fill(0.0))
     scored = final.transform(upcoming).select("id", vector_to_array("probability").alias("p"))
