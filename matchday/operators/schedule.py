@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.matches import distinct_matches
+from matchday.operators.windows import chunked_lookback
 
 _MICROS_PER_DAY = 86_400 * 1_000_000
 
@@ -21,14 +22,23 @@ def team_match_dates(matches: DataFrame) -> DataFrame:
     return both.where(F.col("team_id").isNotNull() & F.col("match_date").isNotNull())
 
 
-def rest_days(finished: DataFrame) -> DataFrame:
-    """Days (fractional) since each team's previous finished match."""
+def rest_days(finished: DataFrame, chunk: str = "day") -> DataFrame:
+    """Days (fractional) since each team's previous finished match.
+
+    Chunked per team and kick-off ``chunk`` with the previous game carried
+    in, so no team's whole history has to sit in one task.
+    """
     tm = team_match_dates(finished)
-    w = Window.partitionBy("team_id").orderBy("match_date", "match_id")
     micros = F.unix_micros(F.col("match_date").cast("timestamp"))
-    prev = F.lag(micros).over(w)
-    return tm.select("team_id", "match_id", "match_date",
-                     ((micros - prev) / F.lit(_MICROS_PER_DAY)).alias("rest_days"))
+    order = [(F.col("match_date"), True), (F.col("match_id"), True)]
+
+    def build(spec):
+        return [((micros - F.lag(micros).over(spec)) / F.lit(_MICROS_PER_DAY))
+                .alias("rest_days")]
+
+    return chunked_lookback(tm, "team_id", order,
+                            F.date_trunc(chunk, F.col("match_date").cast("timestamp")), 1,
+                            build, ["match_id", "match_date"])
 
 
 def fixture_congestion(matches: DataFrame) -> DataFrame:

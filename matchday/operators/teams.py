@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.operators.matches import chronological_order, recency_order
+from matchday.operators.matches import chronological_order, recency_order, side_rank
+from matchday.operators.windows import chunked_lookback
 
 
 def _record_aggs() -> list[Column]:
@@ -63,15 +64,26 @@ def team_form(games: DataFrame, last_n: int = 5) -> DataFrame:
                     lambda s: s["result"]).alias("last_5_form"))
 
 
-def rolling_form(games: DataFrame, last_n: int = 5) -> DataFrame:
-    """For each team-game, its result followed by the team's earlier results."""
+def rolling_form(games: DataFrame, last_n: int = 5, chunk: str = "day") -> DataFrame:
+    """For each team-game, its result followed by the team's earlier results.
+
+    Windows run per team and ``chunk`` of kick-off time with the previous
+    ``last_n - 1`` games carried in (see :mod:`matchday.operators.windows`),
+    so a team with a huge number of games does not land in one task.
+    """
     if last_n < 1:
         raise ValueError("last_n must be at least 1")
-    w = (Window.partitionBy("team_id").orderBy(*recency_order())
-               .rowsBetween(Window.currentRow, last_n - 1))
-    return games.select(
-        "team_id", "match_id", "side", "match_date", "result",
-        F.collect_list("result").over(w).alias("form"))
+    # Forward in time: the exact reverse of the recency order.
+    order = [(F.col("match_date"), True), (F.col("match_id"), True), (side_rank(), False)]
+
+    def build(spec):
+        w = spec.rowsBetween(-(last_n - 1), Window.currentRow)
+        return [F.reverse(F.collect_list("result").over(w)).alias("form")]
+
+    return chunked_lookback(
+        games, "team_id", order, F.date_trunc(chunk, F.col("match_date").cast("timestamp")),
+        last_n - 1, build, ["match_id", "side", "match_date", "result"]
+    ).select("team_id", "match_id", "side", "match_date", "result", "form")
 
 
 def longest_streaks(games: DataFrame) -> DataFrame:
@@ -144,12 +156,23 @@ def computed_league_table(games: DataFrame) -> DataFrame:
         "points")
 
 
-def rolling_goal_average(games: DataFrame) -> DataFrame:
-    """Mean goals scored over each team-game and its four predecessors."""
+def rolling_goal_average(games: DataFrame, chunk: str = "day") -> DataFrame:
+    """Mean goals scored over each team-game and its four predecessors.
+
+    Chunked per team and kick-off ``chunk`` with a four-game halo, as in
+    :func:`rolling_form`.
+    """
     g = games.where(F.col("team_id").isNotNull())
-    w = Window.partitionBy("team_id").orderBy(*chronological_order()).rowsBetween(-4, 0)
-    return g.select("team_id", "match_id", "side",
-                    F.avg("scored").over(w).alias("avg_scored_last5"))
+    order = [(F.col("match_date"), True), (F.col("match_id"), True), (side_rank(), True)]
+
+    def build(spec):
+        return [F.avg("scored").over(spec.rowsBetween(-4, Window.currentRow))
+                .alias("avg_scored_last5")]
+
+    return chunked_lookback(
+        g, "team_id", order, F.date_trunc(chunk, F.col("match_date").cast("timestamp")), 4,
+        build, ["match_id", "side", "match_date", "scored"]
+    ).select("team_id", "match_id", "side", "avg_scored_last5")
 
 
 def top_scoring_teams(games: DataFrame, k: int = 3) -> DataFrame:
