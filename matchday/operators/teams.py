@@ -86,25 +86,43 @@ def rolling_form(games: DataFrame, last_n: int = 5, chunk: str = "day") -> DataF
     ).select("team_id", "match_id", "side", "match_date", "result", "form")
 
 
-def longest_streaks(games: DataFrame) -> DataFrame:
+def longest_streaks(games: DataFrame, chunk: str = "day") -> DataFrame:
     """Longest run of wins and of unbeaten games per team, in date order.
 
-    A run ends at the latest earlier row that breaks it; the run length at a
-    row is its position minus that row's position.  One sort per team serves
-    all window expressions.
+    The run length at a row is its position minus the position of the latest
+    row at or before it that breaks the run.  Positions and latest breaks are
+    prefix quantities over a team's whole history, so they are built from a
+    small table of per-(team, ``chunk``) counts and last-break offsets
+    (prefix sums and maxima over chunks), joined back to the rows, plus a
+    running maximum inside each chunk.  No window spans a whole team.
     """
-    g = games.where(F.col("team_id").isNotNull() & F.col("match_date").isNotNull())
-    order = Window.partitionBy("team_id").orderBy(*chronological_order())
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = F.row_number().over(order)
-    g = g.withColumn("pos", pos)
-    last_non_win = F.max(F.when(F.col("result") != "W", F.col("pos"))).over(upto)
-    last_loss = F.max(F.when(F.col("result") == "L", F.col("pos"))).over(upto)
-    g = (g.withColumn("win_run", F.col("pos") - F.coalesce(last_non_win, F.lit(0)))
-          .withColumn("unbeaten_run", F.col("pos") - F.coalesce(last_loss, F.lit(0))))
-    return g.groupBy("team_id").agg(
-        F.max("win_run").cast("bigint").alias("longest_win_streak"),
-        F.max("unbeaten_run").cast("bigint").alias("longest_unbeaten_streak"))
+    g = (games.where(F.col("team_id").isNotNull() & F.col("match_date").isNotNull())
+         .select("team_id", "match_id", "side", "match_date", "result")
+         .withColumn("_chunk", F.date_trunc(chunk, F.col("match_date").cast("timestamp"))))
+    inside = Window.partitionBy("team_id", "_chunk").orderBy(*chronological_order())
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    g = g.withColumn("_off", F.row_number().over(inside))
+    g = (g.withColumn("_nw", F.max(F.when(F.col("result") != "W", F.col("_off"))).over(upto))
+          .withColumn("_ls", F.max(F.when(F.col("result") == "L", F.col("_off"))).over(upto)))
+    chunks = g.groupBy("team_id", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_nw").alias("_chunk_nw"),
+        F.max("_ls").alias("_chunk_ls"))
+    earlier = (Window.partitionBy("team_id").orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = chunks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    chunks = chunks.select(
+        "team_id", "_chunk", "_before",
+        F.max(F.col("_before") + F.col("_chunk_nw")).over(earlier).alias("_prev_nw"),
+        F.max(F.col("_before") + F.col("_chunk_ls")).over(earlier).alias("_prev_ls"))
+    j = g.join(chunks, ["team_id", "_chunk"])
+    pos = F.col("_before") + F.col("_off")
+    last_nw = F.greatest(F.coalesce("_prev_nw", F.lit(0)),
+                         F.coalesce(F.col("_before") + F.col("_nw"), F.lit(0)))
+    last_ls = F.greatest(F.coalesce("_prev_ls", F.lit(0)),
+                         F.coalesce(F.col("_before") + F.col("_ls"), F.lit(0)))
+    return j.groupBy("team_id").agg(
+        F.max(pos - last_nw).cast("bigint").alias("longest_win_streak"),
+        F.max(pos - last_ls).cast("bigint").alias("longest_unbeaten_streak"))
 
 
 def current_streak(games: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def test_chunked_windows_match_whole_team_windows(spark):
                         (teams.rolling_goal_average(games, chunk="hour"),
                          teams.rolling_goal_average(games, chunk="year")),
                         (schedule.rest_days(finished, chunk="hour"),
-                         schedule.rest_days(finished, chunk="year"))]:
+                         schedule.rest_days(finished, chunk="year")),
+                        (teams.longest_streaks(games, chunk="hour"),
+                         teams.longest_streaks(games, chunk="year"))]:
         a = sorted(map(repr, fine.collect()))
         b = sorted(map(repr, whole.collect()))
         assert len(a) == len(b) and a == b
