@@ -126,16 +126,28 @@ def longest_streaks(games: DataFrame, chunk: str = "day") -> DataFrame:
 
 
 def current_streak(games: DataFrame) -> DataFrame:
-    """Result of each team's latest game and how many latest games share it."""
+    """Result of each team's latest game and how many latest games share it.
+
+    Uses only aggregations: the latest result is a ``max_by`` over a recency
+    key, the newest game with another result is a ``max`` of that key, and
+    the streak counts the games newer than it.  A team with very many games
+    is combined map-side and split by adaptive skew-join handling, instead of
+    being sorted in one task.
+    """
     g = games.where(F.col("team_id").isNotNull())
-    order = Window.partitionBy("team_id").orderBy(*recency_order())
-    g = (g.withColumn("pos", F.row_number().over(order))
-          .withColumn("latest_result", F.first("result").over(order)))
-    return g.groupBy("team_id").agg(
-        F.first(F.when(F.col("pos") == 1, F.col("result")), ignorenulls=True)
-         .alias("latest_result"),
-        F.coalesce(F.min(F.when(F.col("result") != F.col("latest_result"), F.col("pos"))) - 1,
-                   F.count(F.lit(1))).cast("bigint").alias("streak_length"))
+    # Larger key = more recent: dated before undated, then date, id, HOME first.
+    key = F.struct(F.col("match_date").isNotNull().alias("dated"), F.col("match_date"),
+                   F.col("match_id"), (1 - side_rank()).alias("home_first"))
+    keyed = g.select("team_id", "result", key.alias("_key"))
+    latest = keyed.groupBy("team_id").agg(F.max_by("result", "_key").alias("latest_result"))
+    breaks = (keyed.join(latest, "team_id")
+              .groupBy("team_id", "latest_result")
+              .agg(F.max(F.when(F.col("result") != F.col("latest_result"), F.col("_key")))
+                   .alias("_break")))
+    return (keyed.join(breaks, "team_id")
+            .groupBy("team_id", "latest_result")
+            .agg(F.count(F.when(F.col("_break").isNull() | (F.col("_key") > F.col("_break")),
+                                F.lit(1))).alias("streak_length")))
 
 
 def home_away_split(games: DataFrame) -> DataFrame:

@@ -42,3 +42,25 @@ def test_chunked_windows_match_whole_team_windows(spark):
         a = sorted(map(repr, fine.collect()))
         b = sorted(map(repr, whole.collect()))
         assert len(a) == len(b) and a == b
+
+
+def test_current_streak_equals_sequential_count(spark):
+    matches = _hot_team_matches(spark)
+    games = m.team_games(m.finished_matches(matches))
+    got = {r["team_id"]: (r["latest_result"], r["streak_length"])
+           for r in teams.current_streak(games).collect()}
+    rows = [r for r in games.collect() if r["team_id"] is not None]
+    by_team = {}
+    for r in rows:
+        by_team.setdefault(r["team_id"], []).append(r)
+    for team, tg in by_team.items():
+        # Recency: dated first (newest first), undated last; then id descending; HOME first.
+        tg.sort(key=lambda r: (r["match_date"] is None,
+                               -(r["match_date"].timestamp() if r["match_date"] else 0),
+                               -r["match_id"], 0 if r["side"] == "HOME" else 1))
+        latest = tg[0]["result"]
+        n = 0
+        while n < len(tg) and tg[n]["result"] == latest:
+            n += 1
+        assert got[team] == (latest, n), team
+
