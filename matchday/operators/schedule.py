@@ -44,13 +44,23 @@ def rest_days(finished: DataFrame, chunk: str = "day") -> DataFrame:
 def fixture_congestion(matches: DataFrame) -> DataFrame:
     """Matches each team had in the seven days up to and including each match.
 
-    Uses a range frame over the kick-off time in microseconds: the window
+    A range frame over the kick-off time in microseconds: the window
     (match_date - 7 days, match_date] includes other matches at the same time.
+    Windows run per team and seven-day bucket of kick-off time; every row is
+    also copied once into the following bucket, so each window finds all its
+    rows inside one bucket while no partition holds more than two weeks of a
+    team's games.
     """
     m = distinct_matches(matches.where(F.col("status") != F.lit("CANCELLED")))
     tm = team_match_dates(m)
     micros = F.unix_micros(F.col("match_date").cast("timestamp"))
-    w = (Window.partitionBy("team_id").orderBy(micros)
-               .rangeBetween(-(7 * _MICROS_PER_DAY - 1), 0))
-    return tm.select("team_id", "match_id", "match_date",
-                     F.count(F.lit(1)).over(w).alias("matches_7d"))
+    week = 7 * _MICROS_PER_DAY
+    bucket = F.floor(micros / F.lit(week))
+    own = tm.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
+    carried = tm.withColumn("_bucket", bucket + 1).withColumn("_halo", F.lit(True))
+    w = (Window.partitionBy("team_id", "_bucket").orderBy(micros)
+               .rangeBetween(-(week - 1), 0))
+    return (own.unionByName(carried)
+            .select("team_id", "match_id", "match_date", "_halo",
+                    F.count(F.lit(1)).over(w).alias("matches_7d"))
+            .where(~F.col("_halo")).drop("_halo"))
