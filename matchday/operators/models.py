@@ -90,7 +90,7 @@ def _log_loss(scored: DataFrame, prob_cols: list[str]) -> DataFrame:
 REG_GRID = (0.003, 0.03, 0.3, 3.0)
 
 
-def choose_regularisation(labelled: DataFrame, pipeline, share: float = 0.1) -> float:
+def choose_regularisation(labelled: DataFrame, make_model, share: float = 0.1) -> float:
     """Pick the regularisation with the lowest log loss on the latest ``share`` of ``labelled``.
 
     Intercepts are not penalised, so a strong penalty falls back to the base
@@ -104,7 +104,7 @@ def choose_regularisation(labelled: DataFrame, pipeline, share: float = 0.1) ->
     best, best_loss = REG_GRID[-1], math.inf
     probs = vector_to_array("probability")
     for reg in REG_GRID:
-        scored = pipeline(reg).fit(fit_part).transform(check_part).select(
+        scored = make_model(reg).fit(fit_part).transform(check_part).select(
             "label", probs[0].alias("p0"), probs[1].alias("p1"), probs[2].alias("p2"))
         loss = _log_loss(scored, ["p0", "p1", "p2"]).agg(F.avg("loss")).first()[0]
         if loss is not None and loss < best_loss:
@@ -136,14 +136,14 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
     micros = F.unix_micros(F.col("match_date").cast("timestamp"))
     train, held = labelled.where(micros <= cutoff), labelled.where(micros > cutoff)
 
-    def pipeline(reg: float):
+    def make_model(reg: float):
         return Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
             LogisticRegression(family="multinomial", regParam=reg, maxIter=100)])
 
-    reg = choose_regularisation(train, pipeline)
-    evaluation = pipeline(reg).fit(train)
+    reg = choose_regularisation(train, make_model)
+    evaluation = make_model(reg).fit(train)
     probs = vector_to_array("probability")
     held_scored = evaluation.transform(held).select(
         "label", probs[0].alias("p0"), probs[1].alias("p1"), probs[2].alias("p2"))
@@ -161,7 +161,7 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
         "holdout_log_loss double, base_rate_log_loss double, n_train bigint, n_holdout bigint, "
         "reg_param double")
 
-    final = pipeline(reg).fit(labelled)
+    final = make_model(reg).fit(labelled)
     upcoming = (m.where(F.col("status").isin("SCHEDULED", "TIMED")).select("id")
                 .join(features, "id", "left").na.fill(0.0))
     scored = final.transform(upcoming).select("id", vector_to_array("probability").alias("p"))

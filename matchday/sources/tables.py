@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace a derived table (the reference job's overwrite write)."""
+    """Replace a derived table with a new full write."""
     df.write.mode("overwrite").parquet(table_path(root, name))
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from matchday.plans import loading, teams
+from matchday.plans import loading
 from matchday.plans.refresh import STEPS, DailyRefresh, current_table
 from tests.conftest import data_root
 
@@ -47,4 +47,3 @@ def test_partial_run_then_resume(spark, tmp_path):
     want = team_ops.team_form(m.team_games(m.finished_matches(merged)))
     joined = lambda df: df.select("team_id", F.concat_ws(",", "last_5_form").alias("f"))
     assert _same(joined(form), joined(want))
-    assert teams.team_form  # the job of the same name reads a tables folder
