@@ -30,13 +30,14 @@ def _store(df: DataFrame, name: str) -> StepStore:
     return StepStore(df.sparkSession, name)
 
 
-def prior_form_features(matches: DataFrame) -> DataFrame:
-    """Per match, each side's record over finished matches dated strictly earlier.
-
-    Every match (finished or not) is restated from both sides; window sums
-    over the team's earlier kick-off times (a range frame ending one
-    microsecond before the match) count only finished games, so a match never
-    sees itself, a same-time match, or anything later.
+def prior_form_features(matches: DataFrame, recent_days: int = 60) -> DataFrame:
+    """Per match, each side's record over finished matches on earlier days.
+
+    Every match (finished or not) is restated from both sides and summed per
+    (team, day) first; cumulative and recent ``recent_days`` totals are
+    windows over that small table (one row per team and day, so no window
+    holds a team's raw games), joined back on (team, day).  A match only sees
+    games of strictly earlier days, never itself or anything later.
     """
     m = distinct_matches(matches).where(F.col("match_date").isNotNull())
     done = (F.col("status") == "FINISHED") & F.col("winner").isin(*LABELS)
@@ -52,24 +53,27 @@ def prior_form_features(matches: DataFrame) -> DataFrame:
             F.when(done & both, F.col(ga)).otherwise(0).alias("ga"),
             F.when(done & both, 1).otherwise(0).alias("scored"))
 
-    rows = m.select("id", "match_date", F.inline(F.array(
+    rows = m.select("id", F.inline(F.array(
         side("home_team_id", "HOME_TEAM", "home_goals", "away_goals", "h"),
-        side("away_team_id", "AWAY_TEAM", "away_goals", "home_goals", "a"))))
+        side("away_team_id", "AWAY_TEAM", "away_goals", "home_goals", "a"))),
+        F.datediff(F.to_date("match_date"), F.lit("1970-01-01").cast("date")).alias("day"))
     rows = rows.where(F.col("team_id").isNotNull())
-    t = F.unix_micros(F.col("match_date").cast("timestamp"))
-    before = Window.partitionBy("team_id").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
-    games = F.sum("g").over(before)
-    feats = rows.select(
-        "id", "prefix",
-        F.coalesce(games, F.lit(0)).alias("games"),
-        F.coalesce(F.try_divide(F.sum("pts").over(before), games), F.lit(1.3)).alias("ppg"),
-        F.coalesce(F.try_divide(F.sum("gf").over(before), F.sum("scored").over(before)),
-                   F.lit(1.3)).alias("gf"),
-        F.coalesce(F.try_divide(F.sum("ga").over(before), F.sum("scored").over(before)),
-                   F.lit(1.3)).alias("ga"),
-        F.coalesce(F.avg(F.when(F.col("g") == 1, F.col("pts"))).over(
-            Window.partitionBy("team_id").orderBy(t).rangeBetween(
-                -60 * 86_400_000_000, -1)), F.lit(1.3)).alias("recent_ppg"))
+    sums = ["g", "pts", "gf", "ga", "scored"]
+    daily = rows.groupBy("team_id", "day").agg(*[F.sum(c).alias(c) for c in sums])
+    before = Window.partitionBy("team_id").orderBy("day").rangeBetween(Window.unboundedPreceding,
+                                                                       -1)
+    recent = Window.partitionBy("team_id").orderBy("day").rangeBetween(-recent_days, -1)
+    daily = daily.select(
+        "team_id", "day", *[F.sum(c).over(before).alias(f"c_{c}") for c in sums],
+        F.sum("g").over(recent).alias("r_g"), F.sum("pts").over(recent).alias("r_pts"))
+    j = rows.select("id", "prefix", "team_id", "day").join(daily, ["team_id", "day"])
+    games = F.coalesce(F.col("c_g"), F.lit(0))
+    feats = j.select(
+        "id", "prefix", games.alias("games"),
+        F.coalesce(F.try_divide(F.col("c_pts"), F.col("c_g")), F.lit(1.3)).alias("ppg"),
+        F.coalesce(F.try_divide(F.col("c_gf"), F.col("c_scored")), F.lit(1.3)).alias("gf"),
+        F.coalesce(F.try_divide(F.col("c_ga"), F.col("c_scored")), F.lit(1.3)).alias("ga"),
+        F.coalesce(F.try_divide(F.col("r_pts"), F.col("r_g")), F.lit(1.3)).alias("recent_ppg"))
     wide = feats.groupBy("id").pivot("prefix", ["h", "a"]).agg(
         *[F.first(c).alias(c) for c in ["games", "ppg", "gf", "ga", "recent_ppg"]])
     wide = wide.select("id", *[F.coalesce(F.col(f"{p}_{c}"), F.lit(0.0 if c == "games" else 1.3))
@@ -87,7 +91,7 @@ def _log_loss(scored: DataFrame, prob_cols: list[str]) -> DataFrame:
     return scored.select((-F.log(F.greatest(p, F.lit(1e-15)))).alias("loss"))
 
 
-REG_GRID = (0.003, 0.03, 0.3, 3.0)
+REG_GRID = (0.003, 0.03, 0.3, 3.0, 30.0)
 
 
 def choose_regularisation(labelled: DataFrame, make_model, share: float = 0.1) -> float:

@@ -260,3 +260,46 @@ steps AS (SELECT lag(value) OVER w AS from_status, value AS to_status,
           FROM known WINDOW w AS (PARTITION BY id ORDER BY origin, sync_id, code_rank, position))
 SELECT from_status, to_status, count(*) AS n FROM steps
 WHERE n > 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL"""
+
+SYNC_COMPETITIONS = f"""WITH {DOCS}, {LOAD_TIME}, {MERGED_TEAMS}, {MATCH_ITEMS}, {STANDINGS_DOCS},
+doc_rules AS (
+  SELECT sync_id, code, endpoint,
+         CASE WHEN b IS NULL THEN 'invalid_json'
+              WHEN endpoint = 'competition'
+                   AND TRY_CAST(json_extract_string(b, '$.id') AS BIGINT) IS NULL THEN 'missing_id'
+              WHEN endpoint = 'teams' AND json_type(b, '$.teams') IS DISTINCT FROM 'ARRAY'
+                THEN 'missing_list'
+              WHEN endpoint = 'matches' AND json_type(b, '$.matches') IS DISTINCT FROM 'ARRAY'
+                THEN 'missing_list'
+              WHEN endpoint = 'matches' AND (sync_id, code) NOT IN (SELECT sync_id, code FROM comps)
+                THEN 'no_competition' END AS rule,
+         CASE endpoint WHEN 'competition' THEN 1
+                       WHEN 'teams' THEN json_array_length(b, '$.teams')
+                       WHEN 'matches' THEN json_array_length(b, '$.matches') END AS n_items
+  FROM docs WHERE endpoint <> 'standings'
+  UNION ALL
+  SELECT sd.sync_id, sd.code, 'standings', sd.doc_rule,
+         (SELECT count(*) FROM entries e WHERE e.sync_id = sd.sync_id AND e.code = sd.code)
+  FROM sd),
+team_bad AS (
+  SELECT sync_id, code, count(*) AS n FROM tf
+  WHERE id IS NULL OR name IS NULL OR length(name) > 150 OR length(short_name) > 50
+     OR length(tla) > 10 GROUP BY ALL),
+match_bad AS (SELECT sync_id, code, count(*) AS n FROM mr WHERE item_rule IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT s.sync_id, c.code, e.endpoint
+  FROM (SELECT DISTINCT sync_id FROM api_payloads) s,
+       (SELECT unnest(['CL', 'PL', 'PD', 'BL1', 'SA']) AS code) c,
+       (SELECT unnest(['competition', 'teams', 'matches', 'standings']) AS endpoint) e)
+SELECT g.sync_id, g.code, g.endpoint,
+       CASE WHEN r.sync_id IS NULL THEN 'missing' WHEN r.rule IS NOT NULL THEN 'rejected'
+            ELSE 'loaded' END AS status,
+       CAST(CASE WHEN r.sync_id IS NOT NULL AND r.rule IS NULL THEN coalesce(r.n_items, 0)
+                 ELSE 0 END AS BIGINT) AS items,
+       CAST(CASE WHEN r.sync_id IS NOT NULL AND r.rule IS NULL THEN
+                 coalesce(CASE g.endpoint WHEN 'teams' THEN tb.n WHEN 'matches' THEN mb.n END, 0)
+                 ELSE 0 END AS BIGINT) AS rejected_items
+FROM grid g
+LEFT JOIN doc_rules r ON r.sync_id = g.sync_id AND r.code = g.code AND r.endpoint = g.endpoint
+LEFT JOIN team_bad tb ON tb.sync_id = g.sync_id AND tb.code = g.code
+LEFT JOIN match_bad mb ON mb.sync_id = g.sync_id AND mb.code = g.code"""
