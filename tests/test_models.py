@@ -61,3 +61,13 @@ def test_attack_defence_fitted_sums(spark):
     assert abs(got[0] - got[1]) / got[1] < 1e-3
     assert abs((got[0] + got[2]) - (got[1] + got[3])) / (got[1] + got[3]) < 1e-3
     assert abs(params.agg(F.avg("attack")).first()[0] - 1) < 1e-9
+
+
+def test_expected_goals_for_fixtures(spark):
+    from matchday.plans import models as model_jobs
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    xg = model_jobs.expected_goals_fixtures(spark, tables_dir)
+    rows = xg.collect()
+    assert rows
+    assert all(r["expected_home_goals"] >= 0 and r["expected_away_goals"] >= 0 for r in rows)
+    assert len({r["id"] for r in rows}) == len(rows)
