@@ -18,6 +18,17 @@ from matchday.functions.parsing import (
 )
 
 DOC_COLUMNS = ["sync_id", "code", "endpoint", "code_rank", "tracked_name", "fetched_at"]
+DOC_KEY = ["sync_id", "code", "endpoint"]
+
+
+def _one_per_document(df: DataFrame) -> DataFrame:
+    """Drop stored copies of a document from small per-document rows."""
+    return df.dropDuplicates(DOC_KEY)
+
+
+def _one_per_item(df: DataFrame, *position: str) -> DataFrame:
+    """Drop stored copies from typed item rows (copies are exact, so any one will do)."""
+    return df.dropDuplicates(["sync_id", "code", *position])
 
 
 def _list_of(name: str) -> T.StructType:
@@ -39,7 +50,7 @@ def competition_documents(docs: DataFrame) -> DataFrame:
                  lenient_long(F.col("_doc")["id"]).alias("competition_id"),
                  F.col("_doc")["area"]["name"].alias("country"))
     rule = _doc_rule(F.col("keys")).when(F.col("competition_id").isNull(), F.lit("missing_id"))
-    return c.withColumn("doc_rule", rule)
+    return _one_per_document(c.withColumn("doc_rule", rule))
 
 
 def accepted_competitions(comp_docs: DataFrame) -> DataFrame:
@@ -80,7 +91,8 @@ def team_items(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     rule = (F.when(F.col("id").isNull(), F.lit("missing_id"))
              .when(F.col("name").isNull(), F.lit("null_name"))
              .when(too_long, F.lit("too_long")))
-    return d.drop("items"), items.withColumn("item_rule", rule)
+    return (_one_per_document(d.drop("items")),
+            _one_per_item(items.withColumn("item_rule", rule), "position"))
 
 
 def match_items(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,8 +128,8 @@ def match_items(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataFrame,
         m["score"]["winner"].alias("winner"), "has_sides")
     rule = (F.when(F.col("id").isNull(), F.lit("missing_id"))
              .when(~F.col("has_sides"), F.lit("missing_team_key")))
-    return (d.drop("competition_id", "items"),
-            items.withColumn("item_rule", rule).drop("has_sides"))
+    return (_one_per_document(d.drop("competition_id", "items")),
+            _one_per_item(items.withColumn("item_rule", rule).drop("has_sides"), "position"))
 
 
 def mark_unknown_teams(items: DataFrame, team_ids: DataFrame) -> DataFrame:
@@ -183,7 +195,8 @@ def standings_entries(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataF
     docs_out = (s.join(bad_docs, ["sync_id", "code"], "left").withColumn("doc_rule", rule)
                  .withColumn("n_items", n_total.cast("bigint"))
                  .drop("_lacking", "stages"))
-    entries = entries.join(
+    docs_out = _one_per_document(docs_out)
+    entries = _one_per_item(entries, "stage_position", "entry_position").join(
         docs_out.select("sync_id", "code", "doc_rule", "competition_id", "season_year",
                         "code_rank", "tracked_name", "endpoint", "fetched_at"),
         ["sync_id", "code"], "inner")
@@ -205,7 +218,7 @@ def flat_matches(docs: DataFrame) -> DataFrame:
         parse_zoneless_timestamp(m["utcDate"]).alias("match_date"),
         lenient_int(m["score"]["fullTime"]["home"]).alias("home_goals"),
         lenient_int(m["score"]["fullTime"]["away"]).alias("away_goals"),
-        m["score"]["winner"].alias("winner"))
+        m["score"]["winner"].alias("winner")).transform(lambda df: _one_per_item(df, "position"))
 
 
 def flat_teams(docs: DataFrame) -> DataFrame:
@@ -237,4 +250,5 @@ def flat_standings(docs: DataFrame) -> DataFrame:
     return entries.select(
         "sync_id", "code", "stage_position", F.col("entry_position").cast("int"), "group_name",
         "season_year", lenient_long(e["team"]["id"]).alias("team_id"),
-        *[lenient_int(e[src]).alias(dst) for src, dst in STANDINGS_FIELDS.items()])
+        *[lenient_int(e[src]).alias(dst) for src, dst in STANDINGS_FIELDS.items()]
+    ).transform(lambda df: _one_per_item(df, "stage_position", "entry_position"))

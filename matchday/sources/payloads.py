@@ -42,15 +42,16 @@ def tracked_table(spark: SparkSession) -> DataFrame:
 
 
 def tracked_documents(payloads: DataFrame) -> DataFrame:
-    """Documents of tracked codes, one per (sync_id, code, endpoint).
+    """Documents of tracked codes with their load-order rank and top-level keys.
 
     Adds ``tracked_name`` and ``code_rank`` (a broadcast join with the five
     tracked codes) and ``keys``, the top-level keys of the body, NULL when
-    the body is not a JSON object.
+    the body is not a JSON object.  Stored copies of a (sync_id, code,
+    endpoint) are exact, so they are removed after parsing, from the small
+    typed rows, rather than by shuffling whole document bodies.
     """
     tracked = tracked_table(payloads.sparkSession)
     return (payloads.join(F.broadcast(tracked), "code", "inner")
-            .dropDuplicates(["sync_id", "code", "endpoint"])
             .withColumn("keys", F.json_object_keys("body")))
 
 

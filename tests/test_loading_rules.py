@@ -163,3 +163,21 @@ def test_reloading_a_sync_replaces_its_standings(spark, base_docs):
     once = loading.appended_standings(load, spark.createDataFrame([], schemas.STANDINGS))
     twice = loading.appended_standings(load, once)
     assert once.count() == twice.count() == 1
+
+
+def test_stored_copies_of_a_document_count_once(spark, base_docs):
+    docs = base_docs + [
+        (1, "CL", "matches", {"matches": [_match(5, 1, 3), _match(6, 1, 99)]}),
+        (1, "PL", "standings", {"standings": [{"type": "TOTAL", "table": [{"team": {"id": 1}}]}]}),
+    ]
+    once = loading.prepare_load(_payloads(spark, docs), spark.createDataFrame([], schemas.TEAMS),
+                                LOAD)
+    twice = loading.prepare_load(_payloads(spark, docs + docs),
+                                 spark.createDataFrame([], schemas.TEAMS), LOAD)
+    for a, b in [(once.match_items, twice.match_items), (once.team_items, twice.team_items),
+                 (loading.payload_rejects(once), loading.payload_rejects(twice)),
+                 (documents.flat_matches(once.documents), documents.flat_matches(twice.documents))]:
+        assert a.count() == b.count() > 0
+    report = loading.sync_report(twice, _payloads(spark, docs + docs))
+    row = report.where("sync_id = 1 AND code = 'CL' AND endpoint = 'matches'").first()
+    assert (row["items"], row["rejected_items"]) == (2, 1)
