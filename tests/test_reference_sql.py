@@ -131,3 +131,12 @@ def test_loading_job_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     job, sql = LOADING_CASES[name]
     assert_same_rows(job(spark, tables_dir), duckdb_result(tables_dir, sql), f"{name}@{folder}")
+
+
+def test_components_match_reference_sql(spark):
+    import os
+    from matchday.plans import ratings, ratings_sql
+    from tests.conftest import data_root
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    assert_same_rows(ratings.team_components(spark, tables_dir),
+                     duckdb_result(tables_dir, ratings_sql.TEAM_COMPONENTS), "team_components")
