@@ -30,7 +30,7 @@ from matchday.operators import loading, quality
 from matchday.operators import teams as team_ops
 from matchday.operators.matches import finished_matches, team_games
 from matchday.session import scratch_path
-from matchday.sources.tables import conform, read_table
+from matchday.sources.tables import conform, ensure_tables, read_table
 
 STEPS = ["competitions", "teams", "matches", "standings", "payload_rejects", "team_stats_agg",
          "team_form", "quality_gate"]
@@ -42,7 +42,8 @@ GATE = "recent_matches bigint, teams_computed bigint"
 class DailyRefresh:
     """A refresh of ``warehouse`` from documents landed in ``landing_dir``.
 
-    ``seed_dir`` holds the stored tables used before the first run.  The run
+    ``seed_dir`` holds the stored tables used before the first run (empty
+    tables are created when there is none).  The run
     id defaults to the newest landed sync; ``load_time`` to the newest fetch
     time; ``as_of`` (the gate's reference time) to ``load_time``.
     """
@@ -121,6 +122,11 @@ class DailyRefresh:
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the missing steps (all, or up to ``stop_after``); return the step log."""
         payloads = read_table(self.spark, self.landing_dir, "api_payloads")
+        if self.seed_dir is None:
+            # First load into an empty warehouse: start from empty, typed tables.
+            self.seed_dir = f"{self.warehouse}/_empty"
+            ensure_tables(self.spark, self.seed_dir,
+                          ["competitions", "teams", "matches", "standings"])
         if self.run_id is None:
             self.run_id = payloads.agg(F.max("sync_id")).first()[0] or 0
         if self.load_time is None:

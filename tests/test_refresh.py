@@ -47,3 +47,13 @@ def test_partial_run_then_resume(spark, tmp_path):
     want = team_ops.team_form(m.team_games(m.finished_matches(merged)))
     joined = lambda df: df.select("team_id", F.concat_ws(",", "last_5_form").alias("f"))
     assert _same(joined(form), joined(want))
+
+
+def test_first_refresh_without_stored_tables(spark, tmp_path):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    warehouse = str(tmp_path / "warehouse")
+    DailyRefresh(spark, warehouse, tables_dir, seed_dir=None).run()
+    matches = current_table(spark, warehouse, "matches")
+    sent = loading.flatten_matches(spark, tables_dir).select("id").distinct()
+    assert matches.count() > 0
+    assert matches.select("id").subtract(sent).count() == 0
