@@ -21,14 +21,17 @@ from matchday.sources.tables import conform
 
 
 def stored_sequence() -> Column:
+    """Load sequence of stored rows: before every landed sighting."""
     return F.struct(F.lit(0).alias("origin"), F.lit(0).cast("bigint").alias("sync_id"),
                     F.lit(0).alias("code_rank"), F.lit(0).cast("bigint").alias("position"))
 
 
-def load_sequence() -> Column:
+def load_sequence(position: Column | None = None) -> Column:
+    """Load sequence of a landed sighting: sync, tracked-code order, array position."""
+    position = F.col("position") if position is None else position
     return F.struct(F.lit(1).alias("origin"), F.col("sync_id").cast("bigint").alias("sync_id"),
                     F.col("code_rank").cast("int").alias("code_rank"),
-                    F.col("position").cast("bigint").alias("position"))
+                    position.cast("bigint").alias("position"))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, mutable: list[str],
@@ -52,17 +55,11 @@ def upsert_competitions(stored: DataFrame, accepted_docs: DataFrame, load_time)
     incoming = accepted_docs.select(
         F.col("competition_id").alias("id"), F.col("tracked_name").alias("name"), "code",
         "country", _time(load_time).alias("created_at"),
-        load_sequence_of(F.lit(0)).alias("seq"))
+        load_sequence(F.lit(0)).alias("seq"))
     return upsert(stored, incoming, "id", list(schemas.MUTABLE_COLUMNS["competitions"]),
                   schemas.COMPETITIONS)
 
 
-def load_sequence_of(position: Column) -> Column:
-    return F.struct(F.lit(1).alias("origin"), F.col("sync_id").cast("bigint").alias("sync_id"),
-                    F.col("code_rank").cast("int").alias("code_rank"),
-                    position.cast("bigint").alias("position"))
-
-
 def _time(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
 
