@@ -32,3 +32,13 @@ def season_year(start_date: Column) -> Column:
 def has_key(keys: Column, name: str) -> Column:
     """True when a ``json_object_keys`` array holds ``name``."""
     return F.array_contains(keys, F.lit(name))
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 to a zoneless timestamp, independent of the session time zone.
+
+    Casting a zoneless timestamp to ``timestamp`` reads it in the session time
+    zone, which shifts differences across daylight-saving changes;
+    ``timestamp_diff`` on zoneless values is plain wall-clock arithmetic.
+    """
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -79,8 +79,7 @@ def late_events(events: DataFrame, allowed_minutes: int = 5,
     prefix = block_max.select("_block", F.max("_bmax").over(before).alias("_prefix"))
     marked = (marked.join(F.broadcast(prefix), "_block")
                     .withColumn("high_water", F.greatest("_prefix", "_inside")))
-    seconds = (F.unix_micros(F.col("high_water").cast("timestamp"))
-               - F.unix_micros(F.col("event_time").cast("timestamp")))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("high_water"))
     return (marked.where(F.col("event_time")
                          < F.col("high_water") - F.expr(f"INTERVAL {allowed_minutes} MINUTES"))
                   .select("topic_partition", "record_offset", "event_time",

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.matches import distinct_matches
+from matchday.functions.parsing import epoch_micros
 from matchday.operators.iterative import StepStore
 
 LABELS = {"HOME_TEAM": 0, "DRAW": 1, "AWAY_TEAM": 2}
@@ -100,7 +101,7 @@ def choose_regularisation(labelled: DataFrame, make_model, share: float = 0.1) -
     Intercepts are not penalised, so a strong penalty falls back to the base
     rates: when the features carry no signal the choice does not overfit.
     """
-    micros = F.unix_micros(F.col("match_date").cast("timestamp"))
+    micros = epoch_micros(F.col("match_date"))
     cutoff = labelled.select(F.percentile_approx(micros, 1.0 - share, 10_000)).first()[0]
     fit_part, check_part = labelled.where(micros <= cutoff), labelled.where(micros > cutoff)
     if cutoff is None or check_part.limit(1).count() == 0:
@@ -134,10 +135,8 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
                          .when(F.col("winner") == "DRAW", 1).otherwise(2)
                          .cast("double").alias("label"))
                 .join(features, "id"))
-    cutoff = labelled.select(
-        F.percentile_approx(F.unix_micros(F.col("match_date").cast("timestamp")),
-                            1.0 - holdout_share, 10_000)).first()[0]
-    micros = F.unix_micros(F.col("match_date").cast("timestamp"))
+    micros = epoch_micros(F.col("match_date"))
+    cutoff = labelled.select(F.percentile_approx(micros, 1.0 - holdout_share, 10_000)).first()[0]
     train, held = labelled.where(micros <= cutoff), labelled.where(micros > cutoff)
 
     def make_model(reg: float):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.functions.parsing import epoch_micros
 from matchday.operators.matches import distinct_matches
 from matchday.operators.windows import chunked_lookback
 
@@ -29,7 +30,7 @@ def rest_days(finished: DataFrame, chunk: str = "day") -> DataFrame:
     in, so no team's whole history has to sit in one task.
     """
     tm = team_match_dates(finished)
-    micros = F.unix_micros(F.col("match_date").cast("timestamp"))
+    micros = epoch_micros(F.col("match_date"))
     order = [(F.col("match_date"), True), (F.col("match_id"), True)]
 
     def build(spec):
@@ -53,7 +54,7 @@ def fixture_congestion(matches: DataFrame) -> DataFrame:
     """
     m = distinct_matches(matches.where(F.col("status") != F.lit("CANCELLED")))
     tm = team_match_dates(m)
-    micros = F.unix_micros(F.col("match_date").cast("timestamp"))
+    micros = epoch_micros(F.col("match_date"))
     week = 7 * _MICROS_PER_DAY
     bucket = F.floor(micros / F.lit(week))
     own = tm.withColumn("_bucket", bucket).withColumn("_halo", F.lit(False))
