@@ -30,29 +30,52 @@ def undirected_edges(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, both
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
-    """Label every vertex with the smallest id in its component (min-label propagation).
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a vertex at the smallest vertex around it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("low"))
+    return (both.where(F.col("dst") > F.col("src")).join(lowest, "src")
+            .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point a vertex and its smaller neighbours at the smallest of them; needs src > dst."""
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = (edges.join(lowest, "src").where(F.col("dst") != F.col("low"))
+             .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+    return moved.unionByName(lowest.withColumnRenamed("low", "dst")).distinct()
+
+
+def component_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, label): every vertex with the smallest id in its component.
 
-    Each round a vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.  The number of rounds is
-    bounded by the component diameter.
+    ``edges(src, dst)`` may list an edge in either or both directions.
+    Alternates the large-star and small-star steps, which turn every component
+    into a star around its smallest vertex in a number of rounds that grows
+    with the logarithm of its size, not with its diameter.  It ends when a
+    round leaves the edges unchanged.  Smallest neighbours come from grouped
+    minima joined back to the edges, so a vertex with very many neighbours is
+    never gathered in one task.
     """
     store = StepStore(vertices.sparkSession, "components")
-    labels = store.put(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(max_iterations):
-        offers = (edges.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = store.put(updated)
-        if updated.where("changed").limit(1).count() == 0:
-            labels = updated.drop("changed")
-            break
-        labels = updated.drop("changed")
-    else:
-        raise RuntimeError("connected components did not converge")
+
+    def state(df: DataFrame):
+        return df.select(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+
+    stars = store.put(edges.where(F.col("src") != F.col("dst"))
+                      .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                      .distinct())
+    before, after = None, state(stars)
+    while after[0] and before != after:
+        stars = store.put(_small_star(_large_star(stars)))
+        before, after = after, state(stars)
+    return (vertices.join(stars.select(F.col("src").alias("id"), F.col("dst").alias("label")), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every team with the smallest id in its component, and the component's size."""
+    labels = component_labels(vertices, edges)
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(size, "label")
             .select(F.col("id").alias("team_id"), F.col("label").alias("component_id"),
