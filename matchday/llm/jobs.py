@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm.near_duplicates import near_duplicate_groups
+from matchday.llm.lines import without_repeated_lines
+from matchday.llm.mixing import mix_sources
+from matchday.llm.packing import pack_documents
+from matchday.llm.repetition import repetition
 from matchday.llm.text import read_documents
 
 
@@ -14,3 +18,27 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read_documents(spark, tables_dir), shingle_words=3, max_distance=3)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's repetition counts and whether the quality rules keep it."""
+    return read_documents(spark, tables_dir).select("doc_id", repetition(F.col("text")).alias("m")).select("doc_id", "m.*")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes."""
+    documents, _ = mix_sources(read_documents(spark, tables_dir))
+    return documents.select("doc_id", "size", "source_size", "target",
+                            (F.col("size") * F.col("repetitions")).alias("taken"), "source", "repetitions")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, one row per piece."""
+    return pack_documents(read_documents(spark, tables_dir))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's removed lines and a digest of the text that is left."""
+    left = without_repeated_lines(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_lines", "n_exact", "n_near", F.char_length("text").alias("chars_left"),
+                       F.sha2("text", 256).alias("kept_sha256"))
