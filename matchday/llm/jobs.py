@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm.near_duplicates import near_duplicate_groups
+from matchday.llm.fingerprints import edited_fingerprints, similar_fingerprints
 from matchday.llm.lines import without_repeated_lines
 from matchday.llm.mixing import mix_sources
 from matchday.llm.packing import pack_documents
+from matchday.llm.passages import shared_passages
 from matchday.llm.repetition import repetition
+from matchday.llm.suffixes import without_repeats
 from matchday.llm.text import read_documents
+from matchday.llm.toxicity import toxicity_scores
+from matchday.llm.transcripts import render, train_roles, turns
+from matchday.operators.iterative import StepStore
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +48,56 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = without_repeated_lines(read_documents(spark, tables_dir))
     return left.select("doc_id", "n_lines", "n_exact", "n_near", F.char_length("text").alias("chars_left"),
                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return toxicity_scores(read_documents(spark, tables_dir), labels, held_out)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str, query_every: int = 100) -> DataFrame:
+    """Fingerprints of every text and its edited version, with a similarity search.
+
+    ``similar`` lists, for documents whose id is a multiple of ``query_every``,
+    one document (the smallest id) for each other fingerprint within three bits.
+    """
+    store = StepStore(spark, "fingerprints")
+    marked = store.put(edited_fingerprints(read_documents(spark, tables_dir)), pin=True)
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    queries = marked.where(F.col("doc_id") % query_every == 0).select("fingerprint").distinct()
+    found = (similar_fingerprints(queries, distinct, radius=3)
+             .join(distinct.withColumnRenamed("fingerprint", "match"), "match")
+             .groupBy(F.col("query").alias("fingerprint")).agg(F.sort_array(F.collect_list("first_id")).alias("similar")))
+    similar = F.when(F.col("doc_id") % query_every == 0, F.coalesce("similar", F.array().cast("array<bigint>")))
+    return marked.join(found, "fingerprint", "left").select(*marked.columns, similar.alias("similar"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has, exactly or with edits."""
+    return shared_passages(read_documents(spark, tables_dir))
+
+
+def formatted_chats(transcripts: DataFrame) -> DataFrame:
+    """Recover the turns of every transcript and render them in the chat format.
+
+    ``transcripts`` has ``conv_id``, ``transcript`` and ``states`` (the known
+    state of each line).  The model learns from four fifths of the
+    conversations; ``n_right`` counts the lines per transcript whose role it
+    finds, and ``held_out`` marks those it has not seen.
+    """
+    held_out = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 5 == 0
+    model = train_roles(transcripts.where(~held_out))
+    parsed = transcripts.withColumns({"held_out": held_out, "turns": turns(F.col("transcript"), model)})
+    found = F.flatten(F.transform("turns", lambda t: F.array_repeat(t["role"], F.size(F.split(t["content"], "\n")))))
+    right = F.zip_with(found, "states", lambda a, b: (a == F.rtrim(b, F.lit("+"))).cast("int"))
+    return parsed.select("conv_id", "held_out", F.size("turns").alias("n_turns"), F.size("states").alias("n_lines"),
+                         F.aggregate(right, F.lit(0), lambda n, x: n + F.coalesce(x, F.lit(0))).alias("n_right"),
+                         render(F.col("turns")).alias("chat"))
+
+
+def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier."""
+    left = without_repeats(read_documents(spark, tables_dir), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
