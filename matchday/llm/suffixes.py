@@ -46,7 +46,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     # One extra place when n % 3 == 1 keeps the two halves of the recursion apart.
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([ones, twos])
-    names = _names(_names(s[sample], s[sample + 1]), s[sample + 2]) + 1
+    names = _names(s[sample], s[sample + 1], s[sample + 2]) + 1
     if names.max() < len(sample):
         order = suffix_array(names)
         names = np.empty(len(sample), np.int64)
@@ -62,8 +62,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ahead = np.arange(len(rest))
     for cover, kind in ((1, in_order[in_order % 3 == 1]), (2, in_order[in_order % 3 == 2])):
         both = np.concatenate([kind, rest])
-        key = s[both] if cover == 1 else _names(s[both], s[both + 1])
-        key = key * (n + 4) + rank[both + cover]
+        key = _names(*(s[both + i] for i in range(cover)), rank[both + cover])
         ahead = ahead + np.searchsorted(key[:len(kind)], key[len(kind):])
     result = np.full(n, -1, np.int64)
     result[ahead] = rest
@@ -71,9 +70,16 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return result
 
 
-def _names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Rank of each pair among the distinct pairs."""
-    return np.unique(first * (int(second.max(initial=0)) + 1) + second, return_inverse=True)[1]
+def _names(*columns: np.ndarray) -> np.ndarray:
+    """Rank of each row among the distinct rows, compared column by column."""
+    key, kinds = columns[0], int(columns[0].max(initial=0)) + 1
+    for column in columns[1:]:
+        width = int(column.max(initial=0)) + 1
+        if kinds * width >= 1 << 62:
+            key = np.unique(key, return_inverse=True)[1]
+            kinds = int(key.max(initial=0)) + 1
+        key, kinds = key * width + column, kinds * width
+    return np.unique(key, return_inverse=True)[1]
 
 
 def _window(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -100,15 +106,25 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return joined(size - span) if size > span else values
 
 
-def anchors(text: bytes, length: int) -> np.ndarray:
-    """Places of the grams that are smallest in some string of ``length`` bytes."""
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the grams that are smallest in some string of ``length`` bytes."""
     if len(text) < length:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = gram_hashes(np.frombuffer(text, np.uint8), GRAM)
     width = length - GRAM + 1
     smallest = _window(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(_window(np.concatenate([edge, smallest, edge]), width, np.maximum) == hashes)
+    places = np.flatnonzero(_window(np.concatenate([edge, smallest, edge]), width, np.maximum) == hashes)
+    return places, hashes[places]
+
+
+def _anchors(length: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [anchors(text, length)[1] for text in utf8(batch.column("text"))]
+            marks = np.concatenate(marks or [np.empty(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(marks)], names=["anchor"])
+    return find
 
 
 def _contexts(length: int):
@@ -117,15 +133,15 @@ def _contexts(length: int):
         for batch in batches:
             marks, contexts, ids, starts, stops = ([] for _ in range(5))
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                places = anchors(text, length)
+                places, hashes = anchors(text, length)
                 left = np.maximum(places + GRAM - length, 0)
                 right = np.minimum(places + length, len(text))
-                marks += [digest(text[p:p + GRAM]) for p in places.tolist()]
+                marks.append(hashes)
                 contexts += [digest(text[a:b], p - a) for p, a, b in zip(places.tolist(), left.tolist(), right.tolist())]
                 ids.append(np.full(len(places), doc_id, np.int64))
                 starts.append(left)
                 stops.append(right)
-            columns = [np.array(marks, np.uint64).view(np.int64), np.array(contexts, np.uint64).view(np.int64),
+            columns = [np.concatenate(marks or [np.empty(0, np.uint64)]).view(np.int64), np.array(contexts, np.uint64).view(np.int64),
                        *(np.concatenate(c or [np.empty(0, np.int64)]).astype(np.int64) for c in (ids, starts, stops))]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)),
                                              names=["anchor", "context", "doc_id", "start", "stop"])
@@ -208,8 +224,10 @@ def _by_string(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """Byte ranges (doc_id, start, stop) covered by a string that also starts earlier; they may overlap."""
     store = StepStore(docs.sparkSession, "suffixes")
+    # Written first, so that the join below can split an anchor that very many documents have.
+    shared = store.put(docs.select("text").mapInArrow(_anchors(length), "anchor bigint").groupBy("anchor").count()
+                       .where("count > 1").select("anchor"), pin=True)
     found = docs.mapInArrow(_contexts(length), "anchor bigint, context bigint, doc_id bigint, start bigint, stop bigint")
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     found = store.put(found.join(shared, "anchor"), pin=True)
     place = F.struct("doc_id", "start", "stop")
     firsts = store.put(found.groupBy("anchor", "context").agg(F.min(place).alias("first")), pin=True)
