@@ -14,17 +14,12 @@ lines that met another one, and each comparison stops at its first match.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.operators.iterative import StepStore
 
-
-def _text_id(line: Column) -> Column:
-    """128 bits that stand for a line's text."""
-    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
+_SLOTS = 1 << 20
 
 
 def _segment_start(length: Column, segment: int, segments: int) -> Column:
@@ -64,9 +59,22 @@ def probe_keys(line: Column, max_edits: int) -> Column:
 
 
 def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, line): the lines long enough to be judged, by ``\\n``."""
+    """The lines long enough to be judged: ``doc_id``, ``line_no``, ``line`` and 128 bits (a, b) for its text."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.char_length("line") >= min_chars))
+            .where(F.char_length("line") >= min_chars)
+            .withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")}))
+
+
+def _only(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in ``wanted``.
+
+    Most other rows are dropped before the shuffle: the wanted values are
+    mapped to ``_SLOTS`` slots, so the broadcast table has a fixed largest size.
+    """
+    slot = F.pmod(F.col(column), F.lit(_SLOTS))
+    slots = wanted.select(slot.cast("int").alias("_slot")).distinct()
+    return (df.join(F.broadcast(slots), slot.cast("int") == F.col("_slot"), "left_semi")
+            .join(wanted, column, "left_semi"))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -79,27 +87,20 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
     """
     store = StepStore(docs.sparkSession, "lines")
     place = F.struct("doc_id", "line_no")
-    lines = document_lines(docs, min_chars).withColumn("text_id", _text_id(F.col("line")))
-    marked = store.put(lines.select(
-        "doc_id", "line_no", "text_id",
-        segment_keys(F.col("line"), max_edits).alias("own"),
-        probe_keys(F.col("line"), max_edits).alias("probes")), pin=True)
-
-    def entries(column: str, indexed: bool) -> DataFrame:
-        return marked.select("text_id", F.explode(column).alias("key"), F.lit(indexed).alias("indexed"))
-
-    keys = entries("own", True).unionByName(entries("probes", False))
-    shared = (keys.groupBy("key")
-              .agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.max("indexed").alias("indexed"))
-              .where("indexed and low != high").select("key"))
-    met = store.put(keys.join(shared, "key", "left_semi").select("text_id").distinct(), pin=True)
-
-    first = store.put(marked.groupBy("text_id").agg(F.min(place).alias("first")), pin=True)
-    texts = store.put(lines.join(met, "text_id", "left_semi").join(first, "text_id")
-                      .where(place == F.col("first")).select("text_id", "line", "first"), pin=True)
-    near = store.put(_near_earlier(texts, max_edits), pin=True)
-    return (marked.select("doc_id", "line_no", "text_id").join(first, "text_id")
-            .join(near.withColumn("near", F.lit(True)), "text_id", "left")
+    lines = document_lines(docs, min_chars)
+    marked = store.put(lines.select("doc_id", "line_no", "a", "b"), pin=True)
+    first = store.put(marked.groupBy("a", "b").agg(F.min(place).alias("first")), pin=True)
+
+    every_key = F.concat(segment_keys(F.col("line"), max_edits), probe_keys(F.col("line"), max_edits))
+    keys = lines.select("a", F.posexplode(every_key).alias("segment", "key"))
+    shared = store.put(keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"),
+                                               F.min("segment").alias("segment"))
+                       .where((F.col("segment") <= max_edits) & (F.col("low") != F.col("high"))).select("key"), pin=True)
+    met = store.put(_only(keys, shared, "key").select("a").distinct(), pin=True)
+    texts = store.put(_only(lines, met, "a").join(first, ["a", "b"]).where(place == F.col("first"))
+                      .select("a", "b", "line", "first"), pin=True)
+    near = store.put(_near_earlier(texts, max_edits).withColumn("near", F.lit(True)), pin=True)
+    return (marked.join(first.join(near, ["a", "b"], "left"), ["a", "b"])
             .where((place != F.col("first")) | F.col("near"))
             .select("doc_id", "line_no", (place == F.col("first")).alias("near")))
 
@@ -111,17 +112,17 @@ def _near_earlier(texts: DataFrame, max_edits: int) -> DataFrame:
     index are tried.  A semi join stops at a line's first match, so groups of
     similar lines do not multiply into pairs.
     """
-    own = texts.select("text_id", "line", "first", F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
-    probing = texts.select("text_id", "line", "first", F.explode(F.concat(
-        segment_keys(F.col("line"), max_edits), probe_keys(F.col("line"), max_edits))).alias("key"))
+    line = F.col("line")
+    own = texts.withColumn("key", F.explode(segment_keys(line, max_edits)))
+    probing = texts.withColumn("key", F.explode(F.concat(segment_keys(line, max_edits), probe_keys(line, max_edits))))
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
         close = F.levenshtein(F.col("l.line"), F.col("e.line"), max_edits)
         return (later.alias("l").join(earlier.alias("e"), (F.col("l.key") == F.col("e.key"))
                                       & (F.col("e.first") < F.col("l.first")) & (close >= 0), "left_semi")
-                .select("text_id"))
+                .select("a", "b"))
 
-    return reduce(DataFrame.unionByName, [matched(probing, own), matched(own, probing)]).distinct()
+    return matched(probing, own).unionByName(matched(own, probing)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
