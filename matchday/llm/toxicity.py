@@ -92,7 +92,8 @@ class WindowGains(dict):
             chain_log=10, search_log=5, write_content_size=False, write_dict_id=False)
         self.compressors = []
         for content in (model.ordinary, model.toxic):
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            # The last bytes of a dictionary are not indexed, so they hold nothing of use.
+            dictionary = zstandard.ZstdCompressionDict(content + b"\n" * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=options)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options))
         self.capacity = capacity
