@@ -5,30 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-
-def with_global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+def with_global_row_number(df: DataFrame, leading: str, order: list[Column], name: str) -> DataFrame:
     """Number rows 1..n in ``order`` without funnelling them through one task.
 
     ``row_number()`` over an unpartitioned window moves every row into a single
-    partition.  Instead the rows are range-partitioned and sorted, each row
-    gets its index inside its partition, and a per-partition offset (one row
-    per partition, so its size is bounded by the partition count) is
-    broadcast back.  ``order`` must be a total order for the numbering to be
+    partition.  Instead rows are numbered among those with the same value of
+    ``leading``, the column ``order`` starts with, and the rows before that
+    value are added.  Only one small row per distinct value is summed up in
+    one place.  ``order`` must be a total order for the numbering to be
     reproducible.
     """
-    ranged = (df.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("_rn_pid", F.spark_partition_id())
-                .withColumn("_rn_local",
-                            F.monotonically_increasing_id().bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    counts = ranged.groupBy("_rn_pid").agg(F.count(F.lit(1)).alias("_rn_n"))
-    offsets = counts.select(
-        "_rn_pid",
-        (F.sum("_rn_n").over(Window.orderBy("_rn_pid")
-                             .rowsBetween(Window.unboundedPreceding, -1))).alias("_rn_off"))
-    return (ranged.join(F.broadcast(offsets), "_rn_pid")
-                  .withColumn(name, (F.coalesce(F.col("_rn_off"), F.lit(0))
-                                     + F.col("_rn_local") + 1).cast("int"))
-                  .drop("_rn_pid", "_rn_local", "_rn_off"))
+    before = Window.orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(leading).agg(F.count(F.lit(1)).alias("_rn_n")).select(
+        F.col(leading).alias("_rn_value"), F.coalesce(F.sum("_rn_n").over(before), F.lit(0)).alias("_rn_before"))
+    numbered = df.withColumn("_rn_local", F.row_number().over(Window.partitionBy(leading).orderBy(*order)))
+    return (numbered.join(offsets, F.col(leading).eqNullSafe(F.col("_rn_value")))
+            .withColumn(name, (F.col("_rn_before") + F.col("_rn_local")).cast("int"))
+            .drop("_rn_value", "_rn_before", "_rn_local"))

@@ -29,6 +29,16 @@ def season_year(start_date: Column) -> Column:
     return F.substring(F.coalesce(start_date, F.lit(DEFAULT_SEASON_YEAR)), 1, 4).try_cast("int")
 
 
+def object_keys(text: Column) -> Column:
+    """Top-level keys of a text that is exactly one JSON object, else NULL.
+
+    ``json_object_keys`` alone also accepts single quotes and text after the
+    object; read as the only element of a strict array, such text fails.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.json_object_keys(text))
+
+
 def has_key(keys: Column, name: str) -> Column:
     """True when a ``json_object_keys`` array holds ``name``."""
     return F.array_contains(keys, F.lit(name))

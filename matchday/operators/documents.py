@@ -104,7 +104,7 @@ def match_items(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataFrame,
     teams later, by :func:`mark_unknown_teams`).
     """
     d = (_listed(docs, "matches", "matches")
-         .join(F.broadcast(accepted_comps), ["sync_id", "code"], "left")
+         .join(accepted_comps, ["sync_id", "code"], "left")
          .withColumn("doc_rule", F.coalesce(
              F.col("doc_rule"),
              F.when(F.col("competition_id").isNull(), F.lit("no_competition")))))
@@ -167,7 +167,7 @@ def standings_entries(docs: DataFrame, accepted_comps: DataFrame) -> tuple[DataF
     p = F.col("_p")
     s = s.select(*DOC_COLUMNS, "keys", p["standings"].alias("stages"),
                  season_year(p["season"]["startDate"]).alias("season_year"))
-    s = s.join(F.broadcast(accepted_comps), ["sync_id", "code"], "left")
+    s = s.join(accepted_comps, ["sync_id", "code"], "left")
     stages = s.select("sync_id", "code", F.posexplode("stages").alias("stage_position", "stage"))
     stages = stages.where(F.col("stage")["type"] == F.lit("TOTAL"))
     entries = stages.select(

@@ -99,7 +99,7 @@ def result_edges(finished: DataFrame) -> DataFrame:
 
 
 def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 1000, steps_per_pass: int = 20) -> DataFrame:
+             steps_per_pass: int = 20) -> DataFrame:
     """Stationary score of a random walk from losers to winners.
 
     s(v) = (1 - d) / N + d * (sum_u s(u) w(u, v) / out(u) + dangling / N),
@@ -142,14 +142,14 @@ def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         x = store.put(vertices.select("id", F.lit(1.0 / n).alias("x")))
-        total, done = 1.0, 0
-        while done < max_iterations:
+        # Each step shrinks the change at least by the damping factor, so this ends.
+        total = 1.0
+        while True:
             current = x
             for _ in range(steps_per_pass - 1):
                 current = step(current)
             last = step(current).join(current.select("id", F.col("x").alias("prev")), "id")
             x_full = store.put(last)
-            done += steps_per_pass
             total, change = x_full.select(F.sum("x"),
                                           F.sum(F.abs(F.col("x") - F.col("prev")))).first()
             x = x_full.select("id", "x")

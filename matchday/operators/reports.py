@@ -53,7 +53,7 @@ def competition_list(competitions: DataFrame) -> DataFrame:
     """Competitions by name in code-point order (NULL names last), then id."""
     comps = distinct_by_id(competitions).select("id", "name")
     order = [F.col("name").asc_nulls_last(), F.col("id").asc()]
-    return with_global_row_number(comps, order, "name_order")
+    return with_global_row_number(comps, "name", order, "name_order")
 
 
 def competition_by_name(competitions: DataFrame, name: str) -> DataFrame:
@@ -70,8 +70,8 @@ def _league_rows(standings: DataFrame, teams: DataFrame) -> DataFrame:
         F.col("lost").alias("l"), F.col("goals_for").alias("gf"),
         F.col("goals_against").alias("ga"), F.col("goal_difference").alias("gd"),
         F.col("points").alias("pts"))
-    return with_global_row_number(rows, [F.col("pos").asc_nulls_last(), F.col("team_id"),
-                                         F.col("sync_id")], "row_order")
+    return with_global_row_number(
+        rows, "pos", [F.col("pos").asc_nulls_last(), F.col("team_id"), F.col("sync_id")], "row_order")
 
 
 def league_table(standings: DataFrame, teams: DataFrame, competition_id: int) -> DataFrame:
@@ -103,7 +103,7 @@ def team_analysis(stats: DataFrame, teams: DataFrame) -> DataFrame:
 def team_ranking(analysis: DataFrame) -> DataFrame:
     """Teams by win rate descending, NULL rates first, then team id."""
     order = [F.col("win_rate").desc_nulls_first(), F.col("team_id").asc()]
-    ranked = with_global_row_number(analysis, order, "rank")
+    ranked = with_global_row_number(analysis, "win_rate", order, "rank")
     return ranked.select("rank", "team_id", "team", *TEAM_STAT_COLUMNS)
 
 
@@ -124,7 +124,7 @@ def match_results_enriched(matches: DataFrame, teams: DataFrame,
     home = names.select(F.col("id").alias("home_team_id"), F.col("name").alias("home_team"))
     away = names.select(F.col("id").alias("away_team_id"), F.col("name").alias("away_team"))
     m = distinct_matches(matches)
-    return (m.join(F.broadcast(comps), "competition_id", "left")
+    return (m.join(comps, "competition_id", "left")
              .join(home, "home_team_id", "left")
              .join(away, "away_team_id", "left")
              .select("id", "competition_name", "home_team", "away_team", "match_date",
@@ -143,7 +143,7 @@ def upcoming_fixtures(matches: DataFrame, teams: DataFrame, as_of) -> DataFrame:
     away = names.select(F.col("id").alias("away_team_id"), F.col("name").alias("away_team"))
     rows = (m.join(home, "home_team_id", "left").join(away, "away_team_id", "left")
              .select("id", "competition_id", "match_date", "home_team", "away_team"))
-    return with_global_row_number(rows, [F.col("match_date"), F.col("id")], "fixture_order")
+    return with_global_row_number(rows, "match_date", [F.col("match_date"), F.col("id")], "fixture_order")
 
 
 def goal_distribution(matches: DataFrame) -> DataFrame:

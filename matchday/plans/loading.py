@@ -83,4 +83,4 @@ def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = tracked_documents(table(spark, tables_dir, "api_payloads"))
     ranks = docs.select("sync_id", "code", "code_rank").distinct()
     return (documents.flat_matches(docs).where(F.col("id").isNotNull())
-            .join(F.broadcast(ranks), ["sync_id", "code"]))
+            .join(ranks, ["sync_id", "code"]))

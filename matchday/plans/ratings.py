@@ -20,7 +20,7 @@ def team_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_strength_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of the loser-to-winner graph, ranked (ties by team id)."""
     scores = graph.pagerank(finished_matches(table(spark, tables_dir, "matches")))
-    ranked = with_global_row_number(scores, [F.col("score").desc(), F.col("team_id")],
+    ranked = with_global_row_number(scores, "score", [F.col("score").desc(), F.col("team_id")],
                                     "strength_rank")
     return ranked.select("team_id", "score", "strength_rank")
 

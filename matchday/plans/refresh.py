@@ -92,7 +92,7 @@ class DailyRefresh:
         if name == "standings":
             path = f"{self.warehouse}/standings"
             if self._exists(path):
-                return conform(self.spark.read.parquet(path), schemas.STANDINGS)
+                return conform(self.spark.read.schema(schemas.STANDINGS).parquet(path), schemas.STANDINGS)
             return read_table(self.spark, self.seed_dir, "standings")
         run = self.run_id if run_id is None else run_id
         if run is not None and self._exists(self._table_path(name, run) + "/_SUCCESS"):
@@ -159,8 +159,9 @@ class DailyRefresh:
             self.log, "run_id bigint, step string, rows bigint, status string, seconds double")
 
     def _seed_standings(self) -> None:
+        # Spark writes _SUCCESS last, so a seed that was cut off is written again.
         path = f"{self.warehouse}/standings"
-        if not self._exists(path) and self.seed_dir is not None:
+        if not self._exists(f"{path}/_SUCCESS") and self.seed_dir is not None:
             seed = read_table(self.spark, self.seed_dir, "standings")
             seed.write.mode("overwrite").partitionBy("sync_id").parquet(path)
 
@@ -173,7 +174,9 @@ class DailyRefresh:
         elif step == "matches":
             self._write(step, loading.merged_matches(load, self._input("matches")))
         elif step == "standings":
-            new_rows = loading.new_standings(load)
+            # One id per load: syncs that are stored already keep their rows and times.
+            stored = [r[0] for r in self.read("standings").select("sync_id").distinct().collect()]
+            new_rows = loading.new_standings(load).where(~F.col("sync_id").isin(stored))
             (new_rows.write.mode("overwrite").partitionBy("sync_id")
              .option("partitionOverwriteMode", "dynamic")
              .parquet(f"{self.warehouse}/standings"))

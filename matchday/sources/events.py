@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday import schemas
 from matchday.functions.parsing import (
-    has_key, lenient_int, lenient_long, parse_zoneless_timestamp,
+    has_key, lenient_int, lenient_long, object_keys, parse_zoneless_timestamp,
 )
 
 DECODED_COLUMNS = ["match_id", "home_team", "away_team", "event_type", "team", "minute",
@@ -29,7 +29,7 @@ def is_valid(payload: Column) -> Column:
     filter on it parses each payload's keys one time.
     """
     required = F.array(*[F.lit(k) for k in schemas.EVENT_KEYS])
-    found = F.size(F.array_intersect(F.json_object_keys(payload), required))
+    found = F.size(F.array_intersect(object_keys(payload), required))
     return F.coalesce(found == F.lit(len(schemas.EVENT_KEYS)), F.lit(False))
 
 
@@ -39,7 +39,7 @@ def reject_reason(payload: Column) -> Column:
     The detailed reason (first missing key in the listed order) is only
     worked out for invalid records.
     """
-    keys = F.json_object_keys(payload)
+    keys = object_keys(payload)
     reason = F.when(payload.isNull(), F.lit("null_payload")).when(keys.isNull(),
                                                                   F.lit("invalid_json"))
     for key in schemas.EVENT_KEYS:

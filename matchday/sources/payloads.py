@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.functions.parsing import object_keys
+
 # Competitions that are loaded, with the display names the load sets and
 # their place in the load order.
 TRACKED_COMPETITIONS = [
@@ -52,7 +54,7 @@ def tracked_documents(payloads: DataFrame) -> DataFrame:
     """
     tracked = tracked_table(payloads.sparkSession)
     return (payloads.join(F.broadcast(tracked), "code", "inner")
-            .withColumn("keys", F.json_object_keys("body")))
+            .withColumn("keys", object_keys("body")))
 
 
 def default_load_time(payloads: DataFrame):
