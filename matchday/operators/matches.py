@@ -11,12 +11,15 @@ from matchday.functions.outcomes import (
 
 FINISHED = "FINISHED"
 
+#: What :func:`team_games` needs of a match.
+GAME_COLUMNS = ["id", "competition_id", "match_date", "winner", "home_team_id", "away_team_id",
+                "home_goals", "away_goals"]
+
 
 def distinct_by_id(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per key.  Stored copies of a key are exact, so any copy will do.
 
-    Plans as a hash aggregate with a map-side partial step, so copies are
-    collapsed before the shuffle.
+    Copies are collapsed before the shuffle by a map-side partial step.
     """
     return df.dropDuplicates([key])
 
@@ -25,12 +28,16 @@ def distinct_matches(matches: DataFrame) -> DataFrame:
     return distinct_by_id(matches)
 
 
-def finished_matches(matches: DataFrame) -> DataFrame:
+def finished_matches(matches: DataFrame, *columns: str) -> DataFrame:
     """Distinct matches whose status is exactly 'FINISHED' (case-sensitive).
 
     The status filter sits below the de-duplication so it reaches the scan.
+    With ``columns`` (``id`` among them) only these are read, and whole rows
+    are compared: as copies are exact, that gives the same rows, and Spark
+    then hashes them where strings beside a key would make it sort.
     """
-    return distinct_by_id(matches.where(F.col("status") == F.lit(FINISHED)))
+    finished = matches.where(F.col("status") == F.lit(FINISHED))
+    return finished.select(*columns).distinct() if columns else distinct_by_id(finished)
 
 
 def _side(side: str, team: str, scored: str, conceded: str, own: str) -> Column:

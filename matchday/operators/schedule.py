@@ -23,7 +23,7 @@ def team_match_dates(matches: DataFrame) -> DataFrame:
     return both.where(F.col("team_id").isNotNull() & F.col("match_date").isNotNull())
 
 
-def rest_days(finished: DataFrame, chunk: str = "day") -> DataFrame:
+def rest_days(finished: DataFrame, chunk: str = "quarter") -> DataFrame:
     """Days (fractional) since each team's previous finished match.
 
     Chunked per team and kick-off ``chunk`` with the previous game carried

@@ -64,7 +64,7 @@ def team_form(games: DataFrame, last_n: int = 5) -> DataFrame:
                     lambda s: s["result"]).alias("last_5_form"))
 
 
-def rolling_form(games: DataFrame, last_n: int = 5, chunk: str = "day") -> DataFrame:
+def rolling_form(games: DataFrame, last_n: int = 5, chunk: str = "quarter") -> DataFrame:
     """For each team-game, its result followed by the team's earlier results.
 
     Windows run per team and ``chunk`` of kick-off time with the previous
@@ -86,7 +86,7 @@ def rolling_form(games: DataFrame, last_n: int = 5, chunk: str = "day") -> DataF
     ).select("team_id", "match_id", "side", "match_date", "result", "form")
 
 
-def longest_streaks(games: DataFrame, chunk: str = "day") -> DataFrame:
+def longest_streaks(games: DataFrame, chunk: str = "quarter") -> DataFrame:
     """Longest run of wins and of unbeaten games per team, in date order.
 
     The run length at a row is its position minus the position of the latest
@@ -186,7 +186,7 @@ def computed_league_table(games: DataFrame) -> DataFrame:
         "points")
 
 
-def rolling_goal_average(games: DataFrame, chunk: str = "day") -> DataFrame:
+def rolling_goal_average(games: DataFrame, chunk: str = "quarter") -> DataFrame:
     """Mean goals scored over each team-game and its four predecessors.
 
     Chunked per team and kick-off ``chunk`` with a four-game halo, as in

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.plans.refresh import current_table, is_warehouse
 from matchday.sources.tables import read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    """A table of a plain tables folder, or its newest complete version in a refreshed warehouse."""
+    read = current_table if is_warehouse(spark, tables_dir) else read_table
+    return read(spark, tables_dir, name)
 
 
 def default_as_of(spark: SparkSession, tables_dir: str):

@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import events as ev
 from matchday.plans.common import table
+from matchday.session import scratch_path
 from matchday.sources import events as src
+from matchday.sources.tables import overwrite_table, read_table
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.decode_events(table(spark, tables_dir, "event_messages"))
 
 
-def backfill_live_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live events table rebuilt from the whole retained topic in one batch."""
-    return src.live_event_rows(table(spark, tables_dir, "event_messages"))
+def _overwritten(spark: SparkSession, rows: DataFrame, target_dir: str | None, name: str) -> DataFrame:
+    """Replace a table of ``target_dir`` (default: a new folder below the checkpoint folder) and read it."""
+    target_dir = target_dir or scratch_path(spark, "events")
+    overwrite_table(rows, target_dir, name)
+    return read_table(spark, target_dir, name)
 
 
-def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.event_rejects(table(spark, tables_dir, "event_messages"))
+def backfill_live_events(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Overwrite the live events table from the whole retained topic in one batch."""
+    rows = src.live_event_rows(table(spark, tables_dir, "event_messages"))
+    return _overwritten(spark, rows, target_dir, "live_events")
+
+
+def event_rejects(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Overwrite the rejects table with the topic's records that are no valid events."""
+    rows = src.event_rejects(table(spark, tables_dir, "event_messages"))
+    return _overwritten(spark, rows, target_dir, "event_rejects")
 
 
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON messages that publishing the stored live events would send."""
-    return src.encode_events(backfill_live_events(spark, tables_dir))
+    return src.encode_events(src.live_event_rows(table(spark, tables_dir, "event_messages")))
 
 
 def latest_events(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:

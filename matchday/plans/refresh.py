@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.operators import loading, quality
 from matchday.operators import teams as team_ops
-from matchday.operators.matches import finished_matches, team_games
+from matchday.operators.matches import GAME_COLUMNS, finished_matches, team_games
 from matchday.session import scratch_path
-from matchday.sources.tables import conform, ensure_tables, read_table
+from matchday.sources.payloads import read_landed_documents
+from matchday.sources.tables import conform, ensure_tables, read_table, table_path
 
 STEPS = ["competitions", "teams", "matches", "standings", "payload_rejects", "team_stats_agg",
          "team_form", "quality_gate"]
@@ -42,6 +43,11 @@ GATE = "recent_matches bigint, teams_computed bigint"
 class DailyRefresh:
     """A refresh of ``warehouse`` from documents landed in ``landing_dir``.
 
+    The documents are the ``api_payloads`` table there or, without one, files
+    as :func:`~matchday.sources.payloads.read_landed_documents` expects them.
+    Sync ids grow from day to day: a run reads the syncs that are newer than
+    the last complete run, so its work does not grow with the landed history.
+
     ``seed_dir`` holds the stored tables used before the first run (empty
     tables are created when there is none).  The run
     id defaults to the newest landed sync; ``load_time`` to the newest fetch
@@ -119,9 +125,14 @@ class DailyRefresh:
         self._finish(step, self.spark.read.parquet(path).count())
 
     # -- the run -----------------------------------------------------------
+    def _landed(self) -> DataFrame:
+        if self._exists(table_path(self.landing_dir, "api_payloads")):
+            return read_table(self.spark, self.landing_dir, "api_payloads")
+        return read_landed_documents(self.spark, self.landing_dir)
+
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the missing steps (all, or up to ``stop_after``); return the step log."""
-        payloads = read_table(self.spark, self.landing_dir, "api_payloads")
+        payloads = self._landed()
         if self.seed_dir is None:
             # First load into an empty warehouse: start from empty, typed tables.
             self.seed_dir = f"{self.warehouse}/_empty"
@@ -133,6 +144,9 @@ class DailyRefresh:
             self.load_time = payloads.agg(F.max("fetched_at")).first()[0]
         if self.as_of is None:
             self.as_of = self.load_time
+        previous = self._previous_run()
+        if previous is not None:
+            payloads = payloads.where(F.col("sync_id") > previous)
         self._seed_standings()
         load = None
         for step in STEPS:
@@ -184,10 +198,10 @@ class DailyRefresh:
         elif step == "payload_rejects":
             self._write(step, loading.payload_rejects(load))
         elif step == "team_stats_agg":
-            games = team_games(finished_matches(self.read("matches")))
+            games = team_games(finished_matches(self.read("matches"), *GAME_COLUMNS))
             self._write(step, team_ops.team_stats(games))
         elif step == "team_form":
-            games = team_games(finished_matches(self.read("matches")))
+            games = team_games(finished_matches(self.read("matches"), *GAME_COLUMNS))
             self._write(step, team_ops.team_form(games, 5))
         elif step == "quality_gate":
             gate = quality.quality_gate(self.read("matches"), self.read("team_stats_agg"),
@@ -211,11 +225,17 @@ def daily_refresh(spark: SparkSession, tables_dir: str, warehouse: str | None =
 
 
 def current_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """The newest complete version of a refreshed table."""
-    refresh = DailyRefresh(spark, warehouse, landing_dir="", seed_dir=None)
+    """The newest complete version of a refreshed table.
+
+    Tables that the refresh does not write are read as ``<table>.parquet``.
+    """
+    refresh = DailyRefresh(spark, warehouse, landing_dir="", seed_dir=warehouse)
     runs = refresh._complete_runs()
     if not runs:
         raise FileNotFoundError(f"no complete refresh run in {warehouse}")
     return refresh.read(name, runs[-1])
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a refresh has written to this folder."""
+    return DailyRefresh(spark, folder, landing_dir="")._exists(f"{folder}/_runs")

@@ -10,7 +10,7 @@ from matchday.plans.common import table
 
 
 def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.team_games(m.finished_matches(table(spark, tables_dir, "matches")))
+    return m.team_games(m.finished_matches(table(spark, tables_dir, "matches"), *m.GAME_COLUMNS))
 
 
 def finished_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from matchday.plans import loading
+from matchday.plans import loading, reports, teams
 from matchday.plans.refresh import STEPS, DailyRefresh, current_table
+from matchday.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -57,3 +58,42 @@ def test_first_refresh_without_stored_tables(spark, tmp_path):
     sent = loading.flatten_matches(spark, tables_dir).select("id").distinct()
     assert matches.count() > 0
     assert matches.select("id").subtract(sent).count() == 0
+
+
+def test_second_day_reads_only_new_syncs_and_reports_read_the_warehouse(spark, tmp_path):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    warehouse, first_day = str(tmp_path / "warehouse"), str(tmp_path / "first-day")
+    payloads = read_table(spark, tables_dir, "api_payloads")
+    newest = payloads.agg(F.max("sync_id")).first()[0]
+    payloads.where(F.col("sync_id") < newest).write.parquet(f"{first_day}/api_payloads.parquet")
+    DailyRefresh(spark, warehouse, first_day, tables_dir).run()
+    earlier = current_table(spark, warehouse, "standings").collect()
+    DailyRefresh(spark, warehouse, tables_dir, tables_dir).run()
+
+    after = current_table(spark, warehouse, "standings")
+    assert sorted(map(str, after.where(F.col("sync_id") < newest).collect())) == sorted(map(str, earlier))
+    assert after.exceptAll(loading.append_standings(spark, tables_dir).select(after.columns)).select(
+        "sync_id").where(F.col("sync_id") == newest).count() == 0
+    rejects = current_table(spark, warehouse, "payload_rejects")
+    assert rejects.where(F.col("sync_id") < newest).count() == 0
+
+    stats = current_table(spark, warehouse, "team_stats_agg")
+    assert _same(teams.team_stats(spark, warehouse).select(stats.columns), stats)
+    assert reports.top_teams(spark, warehouse).count() == 10
+    assert reports.league_table(spark, warehouse).count() > 0
+    assert reports.overview_counts(spark, warehouse).first()["total_matches"] == \
+        current_table(spark, warehouse, "matches").count()
+
+
+def test_landed_files_load_like_the_table(spark, tmp_path):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    payloads = read_table(spark, tables_dir, "api_payloads").where("body is not null")
+    for row in payloads.collect():
+        folder = tmp_path / "landed" / f"sync_id={row.sync_id}" / f"code={row.code}" / f"endpoint={row.endpoint}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "document.json").write_text(row.body)
+    warehouse = str(tmp_path / "warehouse")
+    load_time = payloads.agg(F.max("fetched_at")).first()[0]
+    DailyRefresh(spark, warehouse, str(tmp_path / "landed"), tables_dir, load_time=load_time).run("matches")
+    run = DailyRefresh(spark, warehouse, "", tables_dir, run_id=payloads.agg(F.max("sync_id")).first()[0])
+    assert _same(run.read("matches"), loading.upsert_matches(spark, tables_dir))
