@@ -186,8 +186,7 @@ def attack_defence(finished: DataFrame, iterations: int = 25,
     (times the home factor when the opponent was at home); home = home goals
     / expected home goals at home factor 1.  Attack and defence are updated
     in turn (each update raises the likelihood); each is a join of the
-    per-team parameters (broadcast when the team count is below a bound)
-    with the team-games and one grouped sum, materialised.  A one-row
+    per-team parameters with the team-games and one grouped sum, materialised.  A one-row
     aggregate gives the new home factor and the largest change.  Attacks are
     scaled to mean 1 at the end (the model is unchanged by attack * c,
     defence / c).
@@ -214,11 +213,9 @@ def attack_defence(finished: DataFrame, iterations: int = 25,
                              F.lit(None).cast("double").alias("home_advantage"))
     home_goals = float(games.where("home = 1").agg(F.sum("goals")).first()[0] or 0)
     home = 1.0
-    small = n_teams <= 2_000_000
 
     def opponents(cols: list[str]) -> DataFrame:
-        opp = params.select(F.col("team_id").alias("opp_id"), *cols)
-        return F.broadcast(opp) if small else opp
+        return params.select(F.col("team_id").alias("opp_id"), *cols)
 
     at_home = F.col("home") == 1
     for _ in range(iterations):
