@@ -60,3 +60,23 @@ def position_changes(standings: DataFrame) -> DataFrame:
             .withColumn("change", F.col("prev_position") - F.col("position"))
             .select("competition_id", "team_id", "sync_id", "position", "prev_position",
                     "change"))
+
+
+MATCH_STATE = ["status", "home_goals", "away_goals", "winner"]
+
+
+def match_history(stored: DataFrame, accepted_items: DataFrame) -> DataFrame:
+    """Every version of a match's status, goals and winner, and the syncs that bound it.
+
+    The stored state comes first, then the last accepted item of each sync.  A
+    state that equals the one before it is no new version.
+    """
+    sent = (accepted_items.groupBy("id", "sync_id")
+            .agg(F.max_by(F.struct(*MATCH_STATE), load_sequence()).alias("state")))
+    states = distinct_by_id(stored).select("id", F.lit(None).cast("bigint").alias("sync_id"),
+                                           F.struct(*MATCH_STATE).alias("state")).unionByName(sent)
+    w = Window.partitionBy("id").orderBy(F.col("sync_id").asc_nulls_first())
+    versions = states.withColumn("before", F.lag("state").over(w)).where(
+        F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before")))
+    return versions.select(F.col("id").alias("match_id"), F.row_number().over(w).alias("version"), "state.*",
+                           F.col("sync_id").alias("from_sync_id"), F.lead("sync_id").over(w).alias("to_sync_id"))

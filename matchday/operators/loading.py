@@ -19,6 +19,9 @@ from matchday.operators.matches import distinct_by_id
 from matchday.sources.payloads import ENDPOINTS, TRACKED_COMPETITIONS, tracked_documents
 
 
+SYNC_CHANGES = "sync_id bigint, table_name string, inserted bigint, changed bigint, unchanged bigint"
+
+
 @dataclass
 class Load:
     documents: DataFrame
@@ -143,3 +146,32 @@ def sync_report(load: Load, payloads: DataFrame) -> DataFrame:
         F.when(loaded, F.col("rejected_items")).otherwise(F.lit(0)).cast("bigint")
          .alias("rejected_items"))
 
+
+def sync_changes(load: Load, tables: dict[str, tuple[DataFrame, DataFrame]], standings_rows: int,
+                 sync_id: int) -> DataFrame:
+    """What one sync did to each stored table.
+
+    ``tables`` holds the keyed tables before and after the sync.  An id among the
+    sync's accepted items is new, changed in any column, or unchanged; standings
+    are only ever added.
+    """
+    def accepted(items: DataFrame) -> DataFrame:
+        return items.where(F.col("doc_rule").isNull() & F.col("item_rule").isNull()).select("id").distinct()
+
+    sent = {"competitions": load.accepted_competitions.select(F.col("competition_id").alias("id")).distinct(),
+            "teams": accepted(load.team_items), "matches": accepted(load.match_items)}
+    spark = load.documents.sparkSession
+    report = spark.createDataFrame([(sync_id, "standings", standings_rows, 0, 0)], SYNC_CHANGES)
+    for name, (before, after) in tables.items():
+        columns = after.columns
+        old = distinct_by_id(before).select("id", F.struct(*columns).alias("old"))
+        new = after.select("id", F.struct(*columns).alias("new"))
+        same = F.col("new").eqNullSafe(F.col("old"))
+        report = report.unionByName(
+            sent[name].join(new, "id").join(old, "id", "left").agg(
+                F.count_if(F.col("old").isNull()).alias("inserted"),
+                F.count_if(F.col("old").isNotNull() & ~same).alias("changed"),
+                F.count_if(same).alias("unchanged"))
+            .select(F.lit(sync_id).cast("bigint").alias("sync_id"), F.lit(name).alias("table_name"),
+                    "inserted", "changed", "unchanged"))
+    return report

@@ -164,8 +164,8 @@ def home_away_split(games: DataFrame) -> DataFrame:
         F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("goals_conceded"))
 
 
-def computed_league_table(games: DataFrame) -> DataFrame:
-    """League table per competition computed from finished matches."""
+def computed_league_table(games: DataFrame, *extra: Column) -> DataFrame:
+    """League table per competition computed from finished matches, with ``extra`` aggregates at its end."""
     g = games.where(F.col("team_id").isNotNull())
     other_won = (F.col("win") == 0) & F.col("winner").isin("HOME_TEAM", "AWAY_TEAM")
     table = g.groupBy("competition_id", "team_id").agg(
@@ -174,7 +174,8 @@ def computed_league_table(games: DataFrame) -> DataFrame:
         F.count(F.when(F.col("draw") == 1, F.lit(1))).alias("drawn"),
         F.count(F.when(other_won, F.lit(1))).alias("lost"),
         F.coalesce(F.sum("scored"), F.lit(0)).cast("bigint").alias("goals_for"),
-        F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("goals_against"))
+        F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("goals_against"), *extra)
+    added = table.columns[8:]
     table = (table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
                   .withColumn("points", 3 * F.col("won") + F.col("drawn")))
     w = Window.partitionBy("competition_id").orderBy(
@@ -183,7 +184,7 @@ def computed_league_table(games: DataFrame) -> DataFrame:
     return table.select(
         "competition_id", "team_id", F.row_number().over(w).alias("position"),
         "played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_difference",
-        "points")
+        "points", *added)
 
 
 def rolling_goal_average(games: DataFrame, chunk: str = "quarter") -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import events as ev
+from matchday.operators import scores
 from matchday.plans.common import table
+from matchday.plans.loading import upsert_matches
 from matchday.session import scratch_path
 from matchday.sources import events as src
 from matchday.sources.tables import overwrite_table, read_table
@@ -39,6 +41,12 @@ def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.encode_events(src.live_event_rows(table(spark, tables_dir, "event_messages")))
 
 
+def live_score_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals counted from the live feed next to the final scores that were loaded later."""
+    events = src.decode_events(table(spark, tables_dir, "event_messages"), keep=["payload"])
+    return scores.live_score_check(scores.match_scores(events), upsert_matches(spark, tables_dir))
+
+
 def latest_events(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     return ev.latest_events(_events(spark, tables_dir), n)
 

@@ -71,6 +71,13 @@ def match_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _sightings(spark, tables_dir))
 
 
+def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each match's stored state and every later one, with the syncs between which it was valid."""
+    items = _load(spark, tables_dir).match_items
+    return history.match_history(table(spark, tables_dir, "matches"), items.where(
+        F.col("doc_rule").isNull() & F.col("item_rule").isNull()))
+
+
 def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.team_name_history(flatten_teams(spark, tables_dir))
 

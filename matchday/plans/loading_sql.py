@@ -303,3 +303,18 @@ FROM grid g
 LEFT JOIN doc_rules r ON r.sync_id = g.sync_id AND r.code = g.code AND r.endpoint = g.endpoint
 LEFT JOIN team_bad tb ON tb.sync_id = g.sync_id AND tb.code = g.code
 LEFT JOIN match_bad mb ON mb.sync_id = g.sync_id AND mb.code = g.code"""
+
+MATCH_HISTORY = f"""WITH {DOCS}, {LOAD_TIME}, {MERGED_TEAMS}, {MATCH_ITEMS},
+states AS (
+  SELECT DISTINCT id, CAST(NULL AS BIGINT) AS sync_id, status, home_goals, away_goals, winner FROM matches
+  UNION ALL
+  SELECT id, sync_id, status, home_goals, away_goals, winner FROM mr WHERE item_rule IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id, sync_id ORDER BY code_rank DESC, position DESC) = 1),
+versions AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY id ORDER BY sync_id NULLS FIRST)
+  QUALIFY row_number() OVER w = 1
+       OR (status, home_goals, away_goals, winner) IS DISTINCT FROM
+          (lag(status) OVER w, lag(home_goals) OVER w, lag(away_goals) OVER w, lag(winner) OVER w))
+SELECT id AS match_id, row_number() OVER w AS version, status, home_goals, away_goals, winner,
+       sync_id AS from_sync_id, lead(sync_id) OVER w AS to_sync_id
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY sync_id NULLS FIRST)"""

@@ -33,8 +33,8 @@ from matchday.session import scratch_path
 from matchday.sources.payloads import read_landed_documents
 from matchday.sources.tables import conform, ensure_tables, read_table, table_path
 
-STEPS = ["competitions", "teams", "matches", "standings", "payload_rejects", "team_stats_agg",
-         "team_form", "quality_gate"]
+LOAD_STEPS = ["competitions", "teams", "matches", "standings", "payload_rejects"]
+STEPS = [*LOAD_STEPS, "team_stats_agg", "team_form", "quality_gate"]
 
 GATE = "recent_matches bigint, teams_computed bigint"
 
@@ -45,8 +45,9 @@ class DailyRefresh:
 
     The documents are the ``api_payloads`` table there or, without one, files
     as :func:`~matchday.sources.payloads.read_landed_documents` expects them.
-    Sync ids grow from day to day: a run reads the syncs that are newer than
-    the last complete run, so its work does not grow with the landed history.
+    Sync ids grow from day to day: a run reads the syncs after those of the last
+    run that loaded its documents, up to its own id, so its work does not grow
+    with the landed history.
 
     ``seed_dir`` holds the stored tables used before the first run (empty
     tables are created when there is none).  The run
@@ -81,16 +82,16 @@ class DailyRefresh:
     def step_done(self, step: str, run_id: int | None = None) -> bool:
         return self._exists(self._marker(step, self.run_id if run_id is None else run_id))
 
-    def _complete_runs(self) -> list[int]:
+    def _complete_runs(self, steps: list[str] = STEPS) -> list[int]:
         p, fs = self._fs(f"{self.warehouse}/_runs")
         if not fs.exists(p):
             return []
         runs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
                 if s.getPath().getName().startswith("run=")]
-        return sorted(r for r in runs if all(self.step_done(s, r) for s in STEPS))
+        return sorted(r for r in runs if all(self.step_done(s, r) for s in steps))
 
     def _previous_run(self) -> int | None:
-        earlier = [r for r in self._complete_runs() if r < self.run_id]
+        earlier = [r for r in self._complete_runs(LOAD_STEPS) if r < self.run_id]
         return earlier[-1] if earlier else None
 
     def read(self, name: str, run_id: int | None = None) -> DataFrame:
@@ -105,7 +106,8 @@ class DailyRefresh:
             return self.spark.read.parquet(self._table_path(name, run))
         return read_table(self.spark, self.seed_dir, name)
 
-    def _input(self, name: str) -> DataFrame:
+    def input_table(self, name: str) -> DataFrame:
+        """A keyed table as it was before this run."""
         previous = self._previous_run()
         if previous is not None:
             return self.spark.read.parquet(self._table_path(name, previous))
@@ -119,20 +121,25 @@ class DailyRefresh:
         out.close()
         self.log.append((self.run_id, step, rows, "done", None))
 
-    def _write(self, step: str, df: DataFrame) -> None:
+    def rows_written(self, step: str) -> int:
+        """How many rows a finished step of this run wrote."""
+        marker = self.spark.read.text(self._marker(step, self.run_id)).select("value").first()
+        return int(marker["value"].split("\t")[1])
+
+    def write_step(self, step: str, df: DataFrame) -> None:
         path = self._table_path(step, self.run_id)
         df.write.mode("overwrite").parquet(path)
         self._finish(step, self.spark.read.parquet(path).count())
 
     # -- the run -----------------------------------------------------------
-    def _landed(self) -> DataFrame:
+    def landed(self) -> DataFrame:
         if self._exists(table_path(self.landing_dir, "api_payloads")):
             return read_table(self.spark, self.landing_dir, "api_payloads")
         return read_landed_documents(self.spark, self.landing_dir)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the missing steps (all, or up to ``stop_after``); return the step log."""
-        payloads = self._landed()
+        payloads = self.landed()
         if self.seed_dir is None:
             # First load into an empty warehouse: start from empty, typed tables.
             self.seed_dir = f"{self.warehouse}/_empty"
@@ -140,6 +147,7 @@ class DailyRefresh:
                           ["competitions", "teams", "matches", "standings"])
         if self.run_id is None:
             self.run_id = payloads.agg(F.max("sync_id")).first()[0] or 0
+        payloads = payloads.where(F.col("sync_id") <= self.run_id)
         if self.load_time is None:
             self.load_time = payloads.agg(F.max("fetched_at")).first()[0]
         if self.as_of is None:
@@ -156,7 +164,7 @@ class DailyRefresh:
             else:
                 if load is None and step in ("competitions", "teams", "matches", "standings",
                                              "payload_rejects"):
-                    load = loading.prepare_load(payloads, self._input("teams"),
+                    load = loading.prepare_load(payloads, self.input_table("teams"),
                                                 F.lit(self.load_time).cast("timestamp_ntz"),
                                                 persist=True)
                     if self.step_done("teams"):
@@ -181,12 +189,12 @@ class DailyRefresh:
 
     def _run_step(self, step: str, load) -> None:
         if step == "competitions":
-            self._write(step, loading.merged_competitions(load, self._input("competitions")))
+            self.write_step(step, loading.merged_competitions(load, self.input_table("competitions")))
         elif step == "teams":
-            self._write(step, load.merged_teams)
+            self.write_step(step, load.merged_teams)
             loading.use_merged_teams(load, self.read("teams"))
         elif step == "matches":
-            self._write(step, loading.merged_matches(load, self._input("matches")))
+            self.write_step(step, loading.merged_matches(load, self.input_table("matches")))
         elif step == "standings":
             # One id per load: syncs that are stored already keep their rows and times.
             stored = [r[0] for r in self.read("standings").select("sync_id").distinct().collect()]
@@ -196,19 +204,19 @@ class DailyRefresh:
              .parquet(f"{self.warehouse}/standings"))
             self._finish(step, new_rows.count())
         elif step == "payload_rejects":
-            self._write(step, loading.payload_rejects(load))
+            self.write_step(step, loading.payload_rejects(load))
         elif step == "team_stats_agg":
             games = team_games(finished_matches(self.read("matches"), *GAME_COLUMNS))
-            self._write(step, team_ops.team_stats(games))
+            self.write_step(step, team_ops.team_stats(games))
         elif step == "team_form":
             games = team_games(finished_matches(self.read("matches"), *GAME_COLUMNS))
-            self._write(step, team_ops.team_form(games, 5))
+            self.write_step(step, team_ops.team_form(games, 5))
         elif step == "quality_gate":
             gate = quality.quality_gate(self.read("matches"), self.read("team_stats_agg"),
                                         F.lit(self.as_of).cast("timestamp_ntz"))
             row = gate.first()
             quality.enforce_gate(row)
-            self._write(step, self.spark.createDataFrame(
+            self.write_step(step, self.spark.createDataFrame(
                 [(row["recent_matches"], row["teams_computed"])], GATE))
 
 

@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchday.operators import scores
+from matchday.plans.common import table
 from matchday.session import scratch_path
 from matchday.sources.tables import table_path
 from matchday.streaming import live
@@ -55,6 +57,12 @@ def live_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.read_counts(spark, tables, "live_scores")
 
 
+def live_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables in which every match in the feed counts with its score so far."""
+    tables = _run(spark, tables_dir, live.match_scores)
+    return scores.live_league_table(table(spark, tables_dir, "matches"), live.read_counts(spark, tables, "match_scores"))
+
+
 def event_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = _run(spark, tables_dir, live.event_counts_per_window)
     return live.read_counts(spark, tables, "event_counts_per_window")

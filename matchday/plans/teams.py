@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import matches as m
-from matchday.operators import reports, schedule, teams
+from matchday.operators import projection, reports, schedule, teams
+from matchday.operators.iterative import StepStore
 from matchday.plans.common import table
+from matchday.sources.tables import write_jdbc_table
 
 
 def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +79,25 @@ def rest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fixture_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.fixture_congestion(table(spark, tables_dir, "matches"))
+
+
+def season_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected final points of every team and its chance to finish first."""
+    return projection.season_projection(table(spark, tables_dir, "matches"))
+
+
+def export_team_tables(spark: SparkSession, tables_dir: str, url: str | None = None,
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Replace ``team_stats_agg`` and ``team_form`` in the database at ``url`` and return their rows.
+
+    Without a ``url`` nothing is sent.  The rows are computed once, so that both
+    tables describe the same matches.  The database must know text arrays.
+    """
+    games = _games(spark, tables_dir)
+    stats, form = teams.team_stats(games), teams.team_form(games, 5).withColumnRenamed("team_id", "form_team_id")
+    rows = stats.join(form, stats.team_id.eqNullSafe(form.form_team_id), "left").select(*stats.columns, "last_5_form")
+    if url is not None:
+        rows = StepStore(spark, "team-export").put(rows)
+        write_jdbc_table(rows.drop("last_5_form"), url, "team_stats_agg", properties or {})
+        write_jdbc_table(rows.select("team_id", "last_5_form"), url, "team_form", properties or {})
+    return rows

@@ -75,14 +75,3 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[
 def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Replace a database table's rows, one connection per partition; its definition stays."""
     df.write.option("truncate", "true").jdbc(url, table, mode="overwrite", properties=properties)
-
-
-def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Expose stored tables as temporary views for SQL."""
-    for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)
-
-
-def sql_query(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
-    """Run parameterised SQL over registered views; errors propagate."""
-    return spark.sql(text, args=args or {})

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchday import schemas
 from matchday.operators import events as ev
+from matchday.operators import scores
 from matchday.sources import events as src
 from matchday.streaming import sinks
 
@@ -95,6 +96,8 @@ LIVE_COUNTS = T.StructType([T.StructField("match_id", T.LongType()),
 LIVE_SCORES = T.StructType([T.StructField("match_id", T.LongType()),
                             T.StructField("team", T.StringType()),
                             T.StructField("goals", T.LongType())])
+MATCH_SCORES = T.StructType([T.StructField(name, T.LongType())
+                             for name in ("match_id", "live_home", "live_away", "unassigned")])
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                               T.StructField("event_type", T.StringType()),
                               T.StructField("n", T.LongType())])
@@ -133,6 +136,12 @@ def live_scores(records: DataFrame, tables: StreamTables,
     return _changelog(scores, "live_scores", tables, trigger)
 
 
+def match_scores(records: DataFrame, tables: StreamTables, trigger: dict | None = None) -> StreamingQuery:
+    """Running score of every match in the feed; a replayed payload counts once."""
+    return _changelog(scores.match_scores(src.decode_events(records, keep=["payload"])), "match_scores",
+                      tables, trigger)
+
+
 def event_counts_per_window(records: DataFrame, tables: StreamTables,
                             trigger: dict | None = None) -> StreamingQuery:
     """Events per type in aligned one-hour event-time windows.
@@ -151,6 +160,7 @@ def event_counts_per_window(records: DataFrame, tables: StreamTables,
 def read_counts(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
     schema, key = {"live_event_counts": (LIVE_COUNTS, ["match_id", "event_type"]),
                    "live_scores": (LIVE_SCORES, ["match_id", "team"]),
+                   "match_scores": (MATCH_SCORES, ["match_id"]),
                    "event_counts_per_window": (WINDOW_COUNTS, ["window_start", "event_type"])}[name]
     return sinks.read_changelog(spark, tables.table(name), schema, key)
 

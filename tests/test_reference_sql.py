@@ -119,6 +119,7 @@ LOADING_CASES = {
     "rescheduled_matches": (loading.rescheduled_matches, loading_sql.RESCHEDULED_MATCHES),
     "match_status_transitions": (loading.match_status_transitions,
                                  loading_sql.MATCH_STATUS_TRANSITIONS),
+    "match_history": (loading.match_history, loading_sql.MATCH_HISTORY),
     "sync_competitions": (loading.sync_competitions, loading_sql.SYNC_COMPETITIONS),
 }
 

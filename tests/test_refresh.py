@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from matchday.plans import loading, reports, teams
+from matchday.plans import dashboard, landing, loading, reports, teams
 from matchday.plans.refresh import STEPS, DailyRefresh, current_table
 from matchday.sources.tables import read_table
 from tests.conftest import data_root
@@ -85,15 +85,64 @@ def test_second_day_reads_only_new_syncs_and_reports_read_the_warehouse(spark, t
         current_table(spark, warehouse, "matches").count()
 
 
+def _land(payloads, folder) -> str:
+    """Write each document to its own file below ``folder``."""
+    for n, row in enumerate(payloads.collect()):
+        target = folder / f"sync_id={row.sync_id}" / f"code={row.code}" / f"endpoint={row.endpoint}"
+        target.mkdir(parents=True, exist_ok=True)
+        (target / f"{n}.json").write_text(row.body)
+    return str(folder)
+
+
 def test_landed_files_load_like_the_table(spark, tmp_path):
     tables_dir = os.path.join(data_root(), "sf0.001")
     payloads = read_table(spark, tables_dir, "api_payloads").where("body is not null")
-    for row in payloads.collect():
-        folder = tmp_path / "landed" / f"sync_id={row.sync_id}" / f"code={row.code}" / f"endpoint={row.endpoint}"
-        folder.mkdir(parents=True, exist_ok=True)
-        (folder / "document.json").write_text(row.body)
-    warehouse = str(tmp_path / "warehouse")
+    landed, warehouse = _land(payloads, tmp_path / "landed"), str(tmp_path / "warehouse")
     load_time = payloads.agg(F.max("fetched_at")).first()[0]
-    DailyRefresh(spark, warehouse, str(tmp_path / "landed"), tables_dir, load_time=load_time).run("matches")
+    DailyRefresh(spark, warehouse, landed, tables_dir, load_time=load_time).run("matches")
     run = DailyRefresh(spark, warehouse, "", tables_dir, run_id=payloads.agg(F.max("sync_id")).first()[0])
     assert _same(run.read("matches"), loading.upsert_matches(spark, tables_dir))
+
+
+def test_syncs_load_one_by_one_and_once(spark, tmp_path):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    payloads = read_table(spark, tables_dir, "api_payloads").where("body is not null")
+    warehouse = str(tmp_path / "warehouse")
+    newest = payloads.agg(F.max("sync_id")).first()[0]
+    # The first load sees all but the newest sync, the second one everything.
+    landing.load_syncs(spark, _land(payloads.where(F.col("sync_id") < newest), tmp_path / "landed"), warehouse, tables_dir)
+    landed = _land(payloads.where(F.col("sync_id") == newest), tmp_path / "landed")
+    report = sorted(map(tuple, landing.load_syncs(spark, landed, warehouse, tables_dir).collect()))
+
+    run = DailyRefresh(spark, warehouse, landed, tables_dir, run_id=newest)
+    stored, merged = read_table(spark, tables_dir, "matches"), run.read("matches")
+    assert _same(merged.drop("created_at"), loading.upsert_matches(spark, tables_dir).drop("created_at"))
+    assert len(report) == 4 * payloads.select("sync_id").distinct().count()
+    inserted = {name: sum(r[2] for r in report if r[1] == name) for name in ("matches", "standings")}
+    assert inserted["matches"] == merged.count() - stored.select("id").distinct().count()
+    assert inserted["standings"] == run.read("standings").count() - read_table(spark, tables_dir, "standings").count()
+    last = next(r for r in report if r[:2] == (newest, "matches"))
+    before, after = run.input_table("matches").distinct(), merged
+    assert last[2] + last[3] == after.exceptAll(before).count()
+
+    again = sorted(map(tuple, landing.load_syncs(spark, landed, warehouse, tables_dir).collect()))
+    assert again == report and _same(run.read("matches"), merged)
+
+
+def test_dashboard_pages_come_from_the_refreshed_tables(spark, tmp_path):
+    tables_dir, warehouse = os.path.join(data_root(), "sf0.001"), str(tmp_path / "warehouse")
+    pages = dashboard.refresh_dashboard(spark, tables_dir, warehouse).collect()
+    figures = {(r.page, r.item, r.metric): r.value for r in pages}
+    assert len(figures) == len(pages)
+    overview = reports.overview_counts(spark, warehouse).first().asDict()
+    assert {m: figures["overview", 0, m] for m in overview} == overview
+    for row in reports.team_analysis(spark, warehouse).collect():
+        assert figures["teams", row.team_id, "wins"] == row.wins
+        assert figures["teams", row.team_id, "win_rate"] == row.win_rate
+    competition = next(i for page, i, _ in figures if page == "standings")
+    assert figures["standings", competition, "rows"] == reports.league_table(spark, warehouse, competition).count()
+    assert sorted(map(str, dashboard.refresh_dashboard(spark, tables_dir, warehouse).collect())) == sorted(map(str, pages))
+
+    text = "SELECT sum(wins) AS n FROM team_stats_agg WHERE wins > :least AND team_id IN (SELECT id FROM teams)"
+    wins = dashboard.sql_query(spark, warehouse, text, {"least": 1})
+    assert wins.first()["n"] == sum(r.value for r in pages if (r.page, r.metric) == ("teams", "wins") and r.value > 1)

@@ -22,6 +22,8 @@ STREAM_CASES = {
     "live_scores": (streams.live_scores, streams_sql.LIVE_SCORES),
     "event_counts_per_window": (streams.event_counts_per_window,
                                 streams_sql.EVENT_COUNTS_PER_WINDOW),
+    "live_league_table": (streams.live_league_table, streams_sql.LIVE_LEAGUE_TABLE),
+    "live_score_check": (events.live_score_check, streams_sql.LIVE_SCORE_CHECK),
     "live_feed": (streams.live_feed, streams_sql.LIVE_FEED),
 }
 
