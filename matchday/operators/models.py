@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.matches import distinct_matches
@@ -174,8 +174,7 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
     return predictions, report
 
 
-def attack_defence(finished: DataFrame, iterations: int = 25,
-                   tolerance: float = 1e-5) -> DataFrame:
+def attack_defence(finished: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Attack and defence strengths per team and a shared home factor.
 
     Expected goals of team i at home against j: attack_i * defence_j * home;
@@ -187,9 +186,13 @@ def attack_defence(finished: DataFrame, iterations: int = 25,
     / expected home goals at home factor 1.  Attack and defence are updated
     in turn (each update raises the likelihood); each is a join of the
     per-team parameters with the team-games and one grouped sum, materialised.  A one-row
-    aggregate gives the new home factor and the largest change.  Attacks are
-    scaled to mean 1 at the end (the model is unchanged by attack * c,
-    defence / c).
+    aggregate gives the new home factor and the log-likelihood.  The fit ends
+    when a round raises the likelihood by less than ``tolerance`` per goal,
+    which it must at some point, as the likelihood only rises and has a
+    maximum.  (Single strengths are no measure: those of a team that never
+    scored, or of clubs that hardly meet the others, creep on without
+    changing expected goals.)  Attacks are scaled to mean 1 at the end (the
+    model is unchanged by attack * c, defence / c).
     """
     spark = finished.sparkSession
     f = finished.where(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
@@ -211,14 +214,15 @@ def attack_defence(finished: DataFrame, iterations: int = 25,
     if n_teams == 0:
         return params.select("team_id", "games", "attack", "defence",
                              F.lit(None).cast("double").alias("home_advantage"))
-    home_goals = float(games.where("home = 1").agg(F.sum("goals")).first()[0] or 0)
-    home = 1.0
+    home_goals, all_goals = (float(n or 0) for n in games.agg(
+        F.sum(F.when(F.col("home") == 1, F.col("goals"))), F.sum("goals")).first())
+    home, likelihood = 1.0, -math.inf
 
     def opponents(cols: list[str]) -> DataFrame:
         return params.select(F.col("team_id").alias("opp_id"), *cols)
 
     at_home = F.col("home") == 1
-    for _ in range(iterations):
+    while True:
         # Attack from the current defences.
         g = games.join(opponents([F.col("defence").alias("opp_def")]), "opp_id")
         att_den = g.groupBy("team_id").agg(
@@ -226,7 +230,7 @@ def attack_defence(finished: DataFrame, iterations: int = 25,
              .alias("att_den"))
         params = store.put(params.join(att_den, "team_id").select(
             "team_id", "games", "scored", "conceded",
-            F.col("attack").alias("old_attack"), "defence",
+            "defence",
             F.coalesce(F.try_divide(F.col("scored"), F.col("att_den")), F.lit(0.0))
              .alias("attack")))
         # Defence from the new attacks; the home factor from both.
@@ -237,20 +241,20 @@ def attack_defence(finished: DataFrame, iterations: int = 25,
              .alias("def_den"),
             F.sum(F.when(at_home, F.col("opp_def")).otherwise(F.lit(0.0))).alias("home_den"))
         params = store.put(params.join(sums, "team_id").select(
-            "team_id", "games", "scored", "conceded", "attack", "old_attack",
-            F.col("defence").alias("old_defence"),
+            "team_id", "games", "scored", "conceded", "attack",
             F.coalesce(F.try_divide(F.col("conceded"), F.col("def_den")), F.lit(0.0))
              .alias("defence"),
             (F.col("attack") * F.col("home_den")).alias("home_part")))
-        expected_home, change = params.select(
-            F.sum("home_part"),
-            F.max(F.greatest(F.abs(F.col("attack") - F.col("old_attack")),
-                             F.abs(F.col("defence") - F.col("old_defence"))))).first()
-        new_home = home_goals / expected_home if expected_home else 1.0
-        change = max(change or 0.0, abs(new_home - home))
-        home = new_home
-        params = params.drop("old_attack", "old_defence", "home_part")
-        if change < tolerance:
+        # Expected goals add up to the observed ones here, so their sum is a constant of the likelihood.
+        def log_part(goals: str, strength: str) -> Column:
+            return F.sum(F.when(F.col(goals) > 0, F.col(goals) * F.log(strength)).otherwise(F.lit(0.0)))
+
+        expected_home, strengths = params.select(
+            F.sum("home_part"), log_part("scored", "attack") + log_part("conceded", "defence")).first()
+        before, likelihood = likelihood, strengths + (home_goals * math.log(home) if home_goals else 0.0)
+        home = home_goals / expected_home if expected_home else 1.0
+        params = params.drop("home_part")
+        if likelihood - before <= tolerance * all_goals:
             break
     mean_attack = params.agg(F.avg("attack")).first()[0] or 1.0
     return params.select("team_id", "games",

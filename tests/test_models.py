@@ -49,7 +49,7 @@ def test_features_use_only_earlier_matches(spark):
 def test_attack_defence_fitted_sums(spark):
     matches = read_table(spark, os.path.join(data_root(), "sf0.01"), "matches")
     finished = finished_matches(matches)
-    params = models.attack_defence(finished, iterations=40, tolerance=1e-7)
+    params = models.attack_defence(finished)
     used = finished.where(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
                           & (F.col("home_team_id") != F.col("away_team_id"))
                           & F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
