@@ -149,9 +149,20 @@ def calibrate(model: ToxicityModel, hits: DataFrame) -> ToxicityModel:
     return ToxicityModel(model.toxic, model.ordinary, *best[1:])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+def _sample(known: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of their ``doc_id``; all rows if there are no more."""
+    share = size / max(1, known.count())
+    return known if share >= 1 else known.where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = 100_000) -> DataFrame:
     """Score every document; labels are learnt only from rows where ``held_out`` is false.
 
+    The dictionaries are fitted on about ``training_rows`` labelled documents.
+    That many ids fit in a broadcast, so that no text is shuffled.  Margin and
+    scores are calibrated on all labels.
+
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1
     from a score of 0.5 on), one row per input row.  Null and empty texts have
     no hits and get the score of such texts.  Documents without a label are
@@ -161,7 +172,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
     store = StepStore(docs.sparkSession, "toxicity-scores")
     texts = docs.select("doc_id", "text")
     known = labels.where(F.col("toxic").isNotNull() & ~held_out).select("doc_id", "toxic").distinct()
-    model = train_dictionaries(texts.join(known, "doc_id"))
+    model = train_dictionaries(texts.join(F.broadcast(_sample(known, training_rows)), "doc_id"))
     hits = store.put(texts.select("doc_id", window_hits(F.col("text"), model).alias("hits")), pin=True)
     model = calibrate(model, hits.join(known, "doc_id"))
     n = F.least(F.element_at("hits", model.margin - MARGINS[0] + 1), F.lit(MOST_HITS))
