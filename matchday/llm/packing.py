@@ -10,6 +10,7 @@ a sequence ends, so only the last sequence of a range needs padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from base64 import b64decode
 from collections.abc import Iterator
@@ -20,11 +21,14 @@ import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from matchday.llm.text import utf8
 
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast tokenizer overflows its stack on white space of about a million characters.
+LONG_SPACE = 100_000
 END_OF_DOCUMENT = 0
 DIMENSIONS, LEVELS = 3, 10
 SAMPLES_PER_RANGE = 200
@@ -90,15 +94,34 @@ def load_tokenizer(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+class TextEncoder:
+    """Token ids of a text, as the tokenizer description beside the ranks file defines them.
+
+    Most texts take the faster tokenizer, which gives the same ids.  It knows
+    no added tokens such as ``<|endoftext|>`` and fails on very long white space.
+    """
+
+    def __init__(self, ranks_file: str):
+        self.fast = load_tokenizer(ranks_file)
+        self.full = Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+        self.added = [token.content for token in self.full.get_added_tokens_decoder().values()]
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added) or (
+                len(text) >= LONG_SPACE and re.search(r"\s{%d}" % LONG_SPACE, text)):
+            return self.full.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
 def _pack(sequence_tokens: int, ranks_file: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(ranks_file)
+        encoder = TextEncoder(ranks_file)
         sequence = offset = 0
         for batch in batches:
             rows = []
             ranges, ids = batch.column("range"), batch.column("doc_id").to_pylist()
             for part, doc_id, text in zip(ranges.to_pylist(), ids, utf8(batch.column("text"))):
-                document = np.array([*tokenizer.encode_ordinary(text.decode()), END_OF_DOCUMENT], "<u4")
+                document = np.array([*encoder.encode(text.decode()), END_OF_DOCUMENT], "<u4")
                 total = len(document)
                 start = 0
                 while start < total:
@@ -122,7 +145,8 @@ def pack_documents(docs: DataFrame, sequence_tokens: int = 1024, ranks_file: str
     sequence, ``ids_crc32`` is the checksum of the ids as little-endian
     32-bit integers.  A null or empty text is a document of one token.  Rows
     that share a ``doc_id`` are packed one by one.  Other columns are ignored.
-    ``ranks_file`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``.
+    ``ranks_file`` defaults to the byte-level vocabulary in ``TOKENIZER_DIR``;
+    the ``.json`` description of the same name has to lie beside it.
 
     The curve is cut into as many ranges as the session has shuffle
     partitions, at quantiles of a sample: the sample only balances the
