@@ -111,23 +111,45 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     store = StepStore(docs.sparkSession, "near-duplicates")
     marked = store.put(docs.select(
         F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), pin=True)
+    return (marked.join(_linked_groups(marked, max_distance, store), "fingerprint")
+            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+
+
+def _linked_groups(marked: DataFrame, max_distance: int, store: StepStore) -> DataFrame:
+    """(fingerprint, label, component_id): the group of every fingerprint in ``marked`` (``id``, ``fingerprint``).
+
+    ``label`` tells the groups apart, also those without any id.
+    """
     groups = store.put(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), pin=True)
     links = fingerprint_links(groups.select("fingerprint"), max_distance)
     labels = component_labels(groups.select(F.col("fingerprint").alias("id")),
                               links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     named = labels.join(groups.withColumnRenamed("fingerprint", "id"), "id")
     smallest = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    members = store.put(named.join(smallest, "label")
-                        .select(F.col("id").alias("fingerprint"), "component_id"), pin=True)
-    return (marked.join(members, "fingerprint")
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+    return store.put(named.join(smallest, "label")
+                     .select(F.col("id").alias("fingerprint"), "label", "component_id"), pin=True)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one document of each group: the one with the smallest ``doc_id``.
+    """Keep one row of each group: the one with the smallest ``doc_id``, nulls last.
 
-    Rows that repeat a kept ``doc_id`` go too when they are exact copies.
+    Between rows that share it, a hash of the text decides; of rows equal in
+    both, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    store = StepStore(docs.sparkSession, "near-duplicate-removal")
+    marked = store.put(docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"),
+                                   fingerprint(F.col("text"), shingle_words).alias("fingerprint")), pin=True)
+    rows = marked.groupBy("id", "text_hash", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash", "copies"))
+    kept = store.put(rows.join(_linked_groups(marked, max_distance, store), "fingerprint")
+                     .groupBy("label").agg(first.alias("first"))
+                     .select(F.col("first.id").alias("_id"), F.col("first.text_hash").alias("_hash"),
+                             F.col("first.copies").alias("_copies")), pin=True)
+
+    def those(wanted: DataFrame) -> DataFrame:
+        return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+
+    copied = kept.where("_copies > 1")
+    if copied.isEmpty():
+        return those(kept)
+    return those(kept.where("_copies = 1")).unionByName(those(copied).dropDuplicates(["doc_id", "text"]))
