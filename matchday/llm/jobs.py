@@ -90,7 +90,7 @@ def formatted_chats(transcripts: DataFrame) -> DataFrame:
     held_out = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 5 == 0
     model = train_roles(transcripts.where(~held_out))
     parsed = transcripts.withColumns({"held_out": held_out, "turns": turns(F.col("transcript"), model)})
-    found = F.flatten(F.transform("turns", lambda t: F.array_repeat(t["role"], F.size(F.split(t["content"], "\n")))))
+    found = F.flatten(F.transform("turns", lambda t: F.array_repeat(t["role"], t["n_lines"])))
     right = F.zip_with(found, "states", lambda a, b: (a == F.rtrim(b, F.lit("+"))).cast("int"))
     return parsed.select("conv_id", "held_out", F.size("turns").alias("n_turns"), F.size("states").alias("n_lines"),
                          F.aggregate(right, F.lit(0), lambda n, x: n + F.coalesce(x, F.lit(0))).alias("n_right"),

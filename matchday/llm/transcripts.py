@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from matchday.llm.text import utf8
 
-ROLES = ("system", "user", "assistant")
+#: "other" stands for everyone else, such as tools.
+ROLES = ("system", "user", "assistant", "other")
 #: A state is a role and whether the line starts a turn: "user+" starts, "user" continues.
 STATES = tuple(role + start for role in ROLES for start in ("+", ""))
 
@@ -30,32 +31,39 @@ SPEAKERS = {
     "system": ("system", "instructions", "context"),
     "user": ("user", "human", "customer", "question", "q", "me"),
     "assistant": ("assistant", "ai", "bot", "agent", "answer", "a", "model"),
+    "other": ("tool", "function"),
 }
 _ROLE_OF = {name: role for role, names in SPEAKERS.items() for name in names}
 _MARKER = re.compile(r"\s*[*\[<#]*\s*([^\W\d_]+)\s*[*\]>]*\s*:[*\s]*")
 
-TURNS = "array<struct<role: string, content: string>>"
+TURNS = "array<struct<role: string, content: string, n_lines: int>>"
 
 
 def observe(line: str, after_blank: bool) -> tuple[str, str]:
     """What the model sees of a line, and the line without its speaker marker."""
     found = _MARKER.match(line)
-    speaker = _ROLE_OF.get(found[1].lower(), "other") if found else "none"
-    text = line[found.end():] if found and speaker != "other" else line
+    speaker = _ROLE_OF.get(found[1].lower(), "unknown") if found else "none"
+    text = line[found.end():] if found and speaker != "unknown" else line
     size = "short" if len(text) < 80 else "medium" if len(text) < 400 else "long"
     asks = "?" if text.rstrip().endswith("?") else "."
     return f"{speaker} {size} {asks} {'gap' if after_blank else 'next'}", text
 
 
-def observations(transcript: str) -> tuple[list[str], list[str]]:
-    """The observations and texts of a transcript's lines; blank lines are only remembered as gaps."""
-    seen, texts, gap = [], [], False
+def observations(transcript: str) -> tuple[list[str], list[tuple[str, str, str]]]:
+    """What the model sees of the lines that are not blank, and their texts.
+
+    A text is the blank lines before the line, the line, and the line without
+    its speaker marker.
+    """
+    seen, texts, blank = [], [], ""
     for line in transcript.split("\n"):
         if line.strip():
-            seen_line, text = observe(line, gap)
+            seen_line, text = observe(line, bool(blank))
             seen.append(seen_line)
-            texts.append(text)
-        gap = not line.strip()
+            texts.append((blank, line, text))
+            blank = ""
+        else:
+            blank += line + "\n"
     return seen, texts
 
 
@@ -123,25 +131,36 @@ def train_roles(labelled: DataFrame) -> RoleModel:
 
 
 def parse_transcript(transcript: str, model: RoleModel) -> list[dict]:
-    """The turns of a transcript, without speaker markers."""
+    """The turns of a transcript, without the speaker markers that start them.
+
+    Inside a turn every line stays as it is, blank ones too; those between turns go.
+    """
+    return [{"role": turn["role"], "content": turn["content"]} for turn in _counted_turns(transcript, model)]
+
+
+def _counted_turns(transcript: str, model: RoleModel) -> list[dict]:
     seen, texts = observations(transcript)
     turns: list[dict] = []
-    for state, text in zip(model.viterbi(seen), texts):
+    for state, (blank, line, text) in zip(model.viterbi(seen), texts):
         role = state.rstrip("+")
         if state.endswith("+") or not turns or turns[-1]["role"] != role:
-            turns.append({"role": role, "content": text})
+            turns.append({"role": role, "content": text, "n_lines": 1})
         else:
-            turns[-1]["content"] += "\n" + text
+            turns[-1]["content"] += "\n" + blank + line
+            turns[-1]["n_lines"] += 1
     return turns
 
 
 def turns(transcript: Column, model: RoleModel) -> Column:
-    """Recovered turns as an array of (role, content); empty for null and blank transcripts."""
-    kind = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string())]))
+    """Recovered turns as an array of (role, content, n_lines); empty for null and blank transcripts.
+
+    ``n_lines`` leaves out blank lines.
+    """
+    kind = pa.list_(pa.struct([("role", pa.string()), ("content", pa.string()), ("n_lines", pa.int32())]))
 
     @F.arrow_udf(TURNS)
     def parsed(texts: pa.Array) -> pa.Array:
-        return pa.array([parse_transcript(t.decode(), model) for t in utf8(texts)], kind)
+        return pa.array([_counted_turns(t.decode(), model) for t in utf8(texts)], kind)
 
     return parsed.asNondeterministic()(transcript)
 
