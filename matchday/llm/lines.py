@@ -58,10 +58,10 @@ def probe_keys(line: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
-def document_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines long enough to be judged: ``doc_id``, ``line_no``, ``line`` and 128 bits (a, b) for its text."""
+def document_lines(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank: ``doc_id``, ``line_no``, ``line`` and 128 bits (a, b) for its text."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.char_length("line") >= min_chars)
+            .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
             .withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")}))
 
 
@@ -82,17 +82,17 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
 
     Earlier means a smaller ``doc_id``, or an earlier line of the same
     document.  ``near`` tells lines that differ from every earlier line from
-    exact repeats.  Lines under ``min_chars`` characters are never judged: a
-    few edits turn any of them into any other.
+    exact repeats.  Lines under ``min_chars`` characters only count as exact
+    repeats: a few edits turn any of them into any other.  Blank lines stay.
     """
     store = StepStore(docs.sparkSession, "lines")
     place = F.struct("doc_id", "line_no")
-    lines = document_lines(docs, min_chars)
+    lines = document_lines(docs)
     marked = store.put(lines.select("doc_id", "line_no", "a", "b"), pin=True)
     first = store.put(marked.groupBy("a", "b").agg(F.min(place).alias("first")), pin=True)
 
     every_key = F.concat(segment_keys(F.col("line"), max_edits), probe_keys(F.col("line"), max_edits))
-    keys = lines.select("a", F.posexplode(every_key).alias("segment", "key"))
+    keys = lines.where(F.char_length("line") >= min_chars).select("a", F.posexplode(every_key).alias("segment", "key"))
     shared = store.put(keys.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high"),
                                                F.min("segment").alias("segment"))
                        .where((F.col("segment") <= max_edits) & (F.col("low") != F.col("high"))).select("key"), pin=True)
