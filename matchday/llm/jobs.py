@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.llm.decontamination import benchmark_passages
 from matchday.llm.near_duplicates import near_duplicate_groups
 from matchday.llm.fingerprints import edited_fingerprints, similar_fingerprints
 from matchday.llm.lines import without_repeated_lines
+from matchday.llm.manifest import dataset_manifest, document_digest, folded_root, proof_digest
 from matchday.llm.mixing import mix_sources
 from matchday.llm.packing import pack_documents
 from matchday.llm.passages import shared_passages
@@ -101,3 +103,20 @@ def without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that start earlier."""
     left = without_repeats(read_documents(spark, tables_dir), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of benchmark items, and of which."""
+    benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    marked = benchmark_passages(read_documents(spark, tables_dir), benchmark, window=10)
+    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def verified_documents(docs: DataFrame, arrived: Column) -> DataFrame:
+    """The manifest of ``docs``, and whether the text that ``arrived`` for each leads to the same root."""
+    manifest = dataset_manifest(docs, arrived=document_digest(arrived))
+    return manifest.withColumn("folded_root", folded_root(F.col("arrived"), F.col("path"))).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
