@@ -53,7 +53,7 @@ def prepare_load(payloads: DataFrame, stored_teams: DataFrame, load_time,
     accepted = docs_ops.accepted_competitions(comp_docs)
     team_docs, team_items = docs_ops.team_items(documents)
     accepted_teams = team_items.where(F.col("doc_rule").isNull() & F.col("item_rule").isNull())
-    merged_teams = merge.upsert_teams(distinct_by_id(stored_teams), accepted_teams, load_time)
+    merged_teams = merge.upsert(distinct_by_id(stored_teams), merge.sightings("teams", accepted_teams, load_time), "teams")
     match_docs, unchecked = docs_ops.match_items(documents, accepted)
     match_items = docs_ops.mark_unknown_teams(unchecked, merged_teams.select("id"))
     standings_docs, entries = docs_ops.standings_entries(documents, accepted)
@@ -68,14 +68,18 @@ def use_merged_teams(load: Load, merged_teams: DataFrame) -> None:
                                                    merged_teams.select("id"))
 
 
-def merged_competitions(load: Load, stored: DataFrame) -> DataFrame:
-    accepted = load.competition_docs.where(F.col("doc_rule").isNull())
-    return merge.upsert_competitions(distinct_by_id(stored), accepted, load.load_time)
+def sightings(load: Load, name: str) -> DataFrame:
+    """What the accepted documents say about the rows of a keyed table."""
+    items = {"competitions": load.competition_docs, "teams": load.team_items, "matches": load.match_items}[name]
+    accepted = F.col("doc_rule").isNull()
+    if name != "competitions":
+        accepted &= F.col("item_rule").isNull()
+    return merge.sightings(name, items.where(accepted), load.load_time)
 
 
-def merged_matches(load: Load, stored: DataFrame) -> DataFrame:
-    accepted = load.match_items.where(F.col("doc_rule").isNull() & F.col("item_rule").isNull())
-    return merge.upsert_matches(distinct_by_id(stored), accepted, load.load_time)
+def merged(load: Load, name: str, stored: DataFrame) -> DataFrame:
+    """The whole keyed table after the load."""
+    return merge.upsert(distinct_by_id(stored), sightings(load, name), name)
 
 
 def new_standings(load: Load) -> DataFrame:
@@ -147,31 +151,20 @@ def sync_report(load: Load, payloads: DataFrame) -> DataFrame:
          .alias("rejected_items"))
 
 
-def sync_changes(load: Load, tables: dict[str, tuple[DataFrame, DataFrame]], standings_rows: int,
-                 sync_id: int) -> DataFrame:
+def sync_changes(load: Load, changes: dict[str, DataFrame], standings_rows: int, sync_id: int) -> DataFrame:
     """What one sync did to each stored table.
 
-    ``tables`` holds the keyed tables before and after the sync.  An id among the
-    sync's accepted items is new, changed in any column, or unchanged; standings
-    are only ever added.
+    ``changes`` holds the old and new rows of the keyed tables.  Ids among the
+    sync's accepted items that are not in there are unchanged; standings are
+    only ever added.
     """
-    def accepted(items: DataFrame) -> DataFrame:
-        return items.where(F.col("doc_rule").isNull() & F.col("item_rule").isNull()).select("id").distinct()
-
-    sent = {"competitions": load.accepted_competitions.select(F.col("competition_id").alias("id")).distinct(),
-            "teams": accepted(load.team_items), "matches": accepted(load.match_items)}
     spark = load.documents.sparkSession
     report = spark.createDataFrame([(sync_id, "standings", standings_rows, 0, 0)], SYNC_CHANGES)
-    for name, (before, after) in tables.items():
-        columns = after.columns
-        old = distinct_by_id(before).select("id", F.struct(*columns).alias("old"))
-        new = after.select("id", F.struct(*columns).alias("new"))
-        same = F.col("new").eqNullSafe(F.col("old"))
-        report = report.unionByName(
-            sent[name].join(new, "id").join(old, "id", "left").agg(
-                F.count_if(F.col("old").isNull()).alias("inserted"),
-                F.count_if(F.col("old").isNotNull() & ~same).alias("changed"),
-                F.count_if(same).alias("unchanged"))
-            .select(F.lit(sync_id).cast("bigint").alias("sync_id"), F.lit(name).alias("table_name"),
-                    "inserted", "changed", "unchanged"))
+    for name, changed in changes.items():
+        sent = sightings(load, name).agg(F.count_distinct("id").alias("sent"))
+        counts = changed.agg(F.count_if(F.col("old").isNull()).alias("inserted"),
+                             F.count_if(F.col("old").isNotNull()).alias("changed"))
+        report = report.unionByName(counts.withColumn("sent", sent.scalar()).select(
+            F.lit(sync_id).cast("bigint").alias("sync_id"), F.lit(name).alias("table_name"), "inserted", "changed",
+            (F.col("sent") - F.col("inserted") - F.col("changed")).alias("unchanged")))
     return report

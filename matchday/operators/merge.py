@@ -7,6 +7,10 @@ the last one (``max_by``).  Both are partial aggregates, so the plan is one
 shuffle on the key with map-side combining.  An incoming NULL does overwrite
 a mutable column; rows are never deleted.
 
+:func:`changed_rows` gives the same merge as the keys it changes: only the
+incoming sightings are grouped, and stored rows are read but not moved when the
+sightings are few.
+
 Load sequence: stored rows first, then by sync_id, by the tracked
 competitions' load order, and by array position.
 """
@@ -34,52 +38,67 @@ def load_sequence(position: Column | None = None) -> Column:
                     position.cast("bigint").alias("position"))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str, mutable: list[str],
-           schema) -> DataFrame:
-    """Merge ``incoming`` (with a ``seq`` column) into ``stored`` on ``key``."""
-    columns = [f.name for f in schema.fields]
-    first_only = [c for c in columns if c != key and c not in mutable]
+KEYED_SCHEMAS = {"competitions": schemas.COMPETITIONS, "teams": schemas.TEAMS, "matches": schemas.MATCHES}
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, name: str) -> DataFrame:
+    """Merge the sightings of :func:`sightings` into the stored rows of the table ``name``."""
+    mutable, first_only = _column_groups(name)
+    columns = KEYED_SCHEMAS[name].names
     both = (stored.select(*columns, stored_sequence().alias("seq"))
             .unionByName(incoming.select(*columns, "seq")))
-    merged = both.groupBy(key).agg(
+    merged = both.groupBy("id").agg(
         F.min_by(F.struct(*first_only), "seq").alias("_first"),
         F.max_by(F.struct(*mutable), "seq").alias("_last"))
-    return conform(merged.select(key, "_first.*", "_last.*"), schema)
+    return conform(merged.select("id", "_first.*", "_last.*"), KEYED_SCHEMAS[name])
 
 
-def upsert_competitions(stored: DataFrame, accepted_docs: DataFrame, load_time) -> DataFrame:
-    """Competitions: code and created_at from the first sighting, name and country from the last.
+def changed_rows(stored: DataFrame, incoming: DataFrame, name: str) -> DataFrame:
+    """The rows that :func:`upsert` would insert or change: ``old`` (null if inserted) and ``new``.
 
-    The name is the tracked display name, not the document's own.
+    ``stored`` must have one row per id; ``incoming`` is read twice and best comes from a table.
     """
-    incoming = accepted_docs.select(
-        F.col("competition_id").alias("id"), F.col("tracked_name").alias("name"), "code",
-        "country", _time(load_time).alias("created_at"),
-        load_sequence(F.lit(0)).alias("seq"))
-    return upsert(stored, incoming, "id", list(schemas.MUTABLE_COLUMNS["competitions"]),
-                  schemas.COMPETITIONS)
+    mutable, first_only = _column_groups(name)
+    columns = KEYED_SCHEMAS[name].names
+    latest = incoming.groupBy("id").agg(
+        F.min_by(F.struct(*first_only), "seq").alias("_first"),
+        F.max_by(F.struct(*mutable), "seq").alias("_last"))
+    # Only rows that were sent go on from here: few sightings can be broadcast to the stored rows.
+    old = stored.join(latest.select("id"), "id", "left_semi").select(F.col("id").alias("_id"), F.struct(*columns).alias("old"))
 
+    def merged(column: str) -> Column:
+        if column in mutable:
+            return F.col("_last")[column]
+        kept = F.col("id") if column == "id" else F.col("_first")[column]
+        return F.when(F.col("old").isNull(), kept).otherwise(F.col("old")[column])
 
-def _time(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    new = F.struct(*(merged(f.name).cast(f.dataType).alias(f.name) for f in KEYED_SCHEMAS[name].fields))
+    return (latest.join(old, F.col("id") == F.col("_id"), "left").select("old", new.alias("new"))
+            .where(~F.col("new").eqNullSafe(F.col("old"))))
 
 
-def upsert_teams(stored: DataFrame, accepted_items: DataFrame, load_time) -> DataFrame:
-    """Teams: name and tla from the latest sighting, the rest from the first."""
-    incoming = accepted_items.select(
-        "id", "name", "short_name", "tla", "crest_url", _time(load_time).alias("created_at"),
-        load_sequence().alias("seq"))
-    return upsert(stored, incoming, "id", list(schemas.MUTABLE_COLUMNS["teams"]), schemas.TEAMS)
+def _column_groups(name: str) -> tuple[list[str], list[str]]:
+    """The columns that follow the last sighting, and those that keep the first one."""
+    mutable = list(schemas.MUTABLE_COLUMNS[name])
+    return mutable, [c for c in KEYED_SCHEMAS[name].names if c != "id" and c not in mutable]
 
 
-def upsert_matches(stored: DataFrame, accepted_items: DataFrame, load_time) -> DataFrame:
-    """Matches: status, goals and winner from the latest sighting, the rest from the first."""
-    incoming = accepted_items.select(
-        "id", "competition_id", "home_team_id", "away_team_id", "matchday", "status",
-        "match_date", "home_goals", "away_goals", "winner",
-        _time(load_time).alias("created_at"), load_sequence().alias("seq"))
-    return upsert(stored, incoming, "id", list(schemas.MUTABLE_COLUMNS["matches"]),
-                  schemas.MATCHES)
+def sightings(name: str, accepted: DataFrame, load_time) -> DataFrame:
+    """The accepted documents (competitions) or items as rows of the table ``name``, with ``seq``.
+
+    A competition's name is the tracked display name, not the document's own.
+    """
+    position = None
+    if name == "competitions":
+        accepted = accepted.select(F.col("competition_id").alias("id"), F.col("tracked_name").alias("name"),
+                                   "code", "country", "sync_id", "code_rank")
+        position = F.lit(0)
+    columns = [c for c in KEYED_SCHEMAS[name].names if c != "created_at"]
+    return accepted.select(*columns, _time(load_time).alias("created_at"), load_sequence(position).alias("seq"))
+
+
+def _time(value) -> Column:
+    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
 
 
 def new_standings_rows(accepted_entries: DataFrame, load_time) -> DataFrame:

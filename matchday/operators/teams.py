@@ -26,7 +26,7 @@ def _record_aggs() -> list[Column]:
     ]
 
 
-def _with_rates(df: DataFrame) -> DataFrame:
+def with_rates(df: DataFrame) -> DataFrame:
     # Spark's round is half-up on the decimal value: 23/40 -> 0.58.
     return (df.withColumn("win_rate", F.round(F.col("wins") / F.col("games_played"), 3))
               .withColumn("goals_per_game",
@@ -39,11 +39,11 @@ def team_stats(games: DataFrame) -> DataFrame:
     Sums of outcome flags stay NULL when every winner is NULL; a NULL team id
     forms its own row.
     """
-    return _with_rates(games.groupBy("team_id").agg(*_record_aggs()))
+    return with_rates(games.groupBy("team_id").agg(*_record_aggs()))
 
 
 def team_stats_by_competition(games: DataFrame) -> DataFrame:
-    return _with_rates(games.groupBy("competition_id", "team_id").agg(*_record_aggs()))
+    return with_rates(games.groupBy("competition_id", "team_id").agg(*_record_aggs()))
 
 
 def team_form(games: DataFrame, last_n: int = 5) -> DataFrame:

@@ -40,6 +40,6 @@ def _write_changes(run: DailyRefresh, sync_id: int) -> None:
     documents = run.landed().where(F.col("sync_id") == sync_id)
     load = loading.prepare_load(documents, run.input_table("teams"), None, persist=True)
     loading.use_merged_teams(load, run.read("teams"))
-    tables = {name: (run.input_table(name), run.read(name)) for name in ("competitions", "teams", "matches")}
-    run.write_step(CHANGES, loading.sync_changes(load, tables, run.rows_written("standings"), sync_id))
+    changes = {name: run.keyed(name).changes(sync_id) for name in ("competitions", "teams", "matches")}
+    run.write_step(CHANGES, loading.sync_changes(load, changes, run.rows_written("standings"), sync_id))
     load.documents.unpersist()

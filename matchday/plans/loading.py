@@ -34,8 +34,7 @@ def flatten_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_competitions(spark: SparkSession, tables_dir: str, load_time=None) -> DataFrame:
-    return loading.merged_competitions(_load(spark, tables_dir, load_time),
-                                       table(spark, tables_dir, "competitions"))
+    return loading.merged(_load(spark, tables_dir, load_time), "competitions", table(spark, tables_dir, "competitions"))
 
 
 def upsert_teams(spark: SparkSession, tables_dir: str, load_time=None) -> DataFrame:
@@ -43,8 +42,7 @@ def upsert_teams(spark: SparkSession, tables_dir: str, load_time=None) -> DataFr
 
 
 def upsert_matches(spark: SparkSession, tables_dir: str, load_time=None) -> DataFrame:
-    return loading.merged_matches(_load(spark, tables_dir, load_time),
-                                  table(spark, tables_dir, "matches"))
+    return loading.merged(_load(spark, tables_dir, load_time), "matches", table(spark, tables_dir, "matches"))
 
 
 def append_standings(spark: SparkSession, tables_dir: str, load_time=None) -> DataFrame:

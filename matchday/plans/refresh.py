@@ -4,15 +4,18 @@ One Spark application replaces the scheduler's three tasks (load, transform,
 validate).  Every step writes its output table for the run and then a
 completion marker; a rerun of the same run skips finished steps and reads
 their outputs, so a run interrupted midway finishes with the same tables as
-one clean run.  Keyed tables (competitions, teams, matches) are written as a
-new version per run, because Parquet has no in-place merge; readers take the
-newest complete run.  Standings are append-only: one partition per sync,
-written with dynamic partition overwrite so a retried sync replaces its own
-rows.
+one clean run.  A run gives the keyed tables (competitions, teams, matches) a new
+version that rewrites only the buckets with changed rows
+(:mod:`matchday.sources.keyed`); readers take the newest complete run.  The team
+tables follow from the matches that have changed
+(:mod:`matchday.operators.records`).  Standings are append-only: one partition
+per sync, written with dynamic partition overwrite so a retried sync replaces
+its own rows.
 
 Warehouse layout::
 
-    <warehouse>/<table>/run=<run_id>/...        keyed and derived tables
+    <warehouse>/<table>/run=<run_id>/...        derived tables
+    <warehouse>/<table>/versions/...            keyed tables and team records
     <warehouse>/standings/sync_id=<n>/...       append-only standings
     <warehouse>/_runs/run=<run_id>/step=<name>  completion markers
 """
@@ -26,15 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
-from matchday.operators import loading, quality
-from matchday.operators import teams as team_ops
-from matchday.operators.matches import GAME_COLUMNS, finished_matches, team_games
-from matchday.session import scratch_path
+from matchday.operators import loading, merge, quality, records
+from matchday.operators.iterative import StepStore
+from matchday.operators.matches import distinct_by_id
+from matchday.session import hadoop_path, scratch_path
+from matchday.sources.keyed import KeyedTable
 from matchday.sources.payloads import read_landed_documents
 from matchday.sources.tables import conform, ensure_tables, read_table, table_path
 
 LOAD_STEPS = ["competitions", "teams", "matches", "standings", "payload_rejects"]
-STEPS = [*LOAD_STEPS, "team_stats_agg", "team_form", "quality_gate"]
+STEPS = [*LOAD_STEPS, "team_records", "team_stats_agg", "team_form", "quality_gate"]
+
+#: Tables with one row per key, and the version they have before the first run.
+KEYED_TABLES = {"competitions": ("id", schemas.COMPETITIONS), "teams": ("id", schemas.TEAMS),
+                "matches": ("id", schemas.MATCHES), "team_records": ("team_id", records.RECORDS)}
+SEED = -1
 
 GATE = "recent_matches bigint, teams_computed bigint"
 
@@ -61,16 +70,15 @@ class DailyRefresh:
     run_id: int | None = None
     load_time: object = None
     as_of: object = None
+    bucket_rows: int = 500_000
     log: list[tuple] = field(default_factory=list)
 
     # -- storage helpers -------------------------------------------------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def keyed(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.warehouse}/{name}", *KEYED_TABLES[name], self.bucket_rows)
 
     def _exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
+        p, fs = hadoop_path(self.spark, path)
         return fs.exists(p)
 
     def _table_path(self, name: str, run_id: int) -> str:
@@ -83,7 +91,7 @@ class DailyRefresh:
         return self._exists(self._marker(step, self.run_id if run_id is None else run_id))
 
     def _complete_runs(self, steps: list[str] = STEPS) -> list[int]:
-        p, fs = self._fs(f"{self.warehouse}/_runs")
+        p, fs = hadoop_path(self.spark, f"{self.warehouse}/_runs")
         if not fs.exists(p):
             return []
         runs = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
@@ -102,6 +110,8 @@ class DailyRefresh:
                 return conform(self.spark.read.schema(schemas.STANDINGS).parquet(path), schemas.STANDINGS)
             return read_table(self.spark, self.seed_dir, "standings")
         run = self.run_id if run_id is None else run_id
+        if name in KEYED_TABLES:
+            return self.keyed(name).read(run) if self.keyed(name).has(run) else read_table(self.spark, self.seed_dir, name)
         if run is not None and self._exists(self._table_path(name, run) + "/_SUCCESS"):
             return self.spark.read.parquet(self._table_path(name, run))
         return read_table(self.spark, self.seed_dir, name)
@@ -109,13 +119,37 @@ class DailyRefresh:
     def input_table(self, name: str) -> DataFrame:
         """A keyed table as it was before this run."""
         previous = self._previous_run()
-        if previous is not None:
-            return self.spark.read.parquet(self._table_path(name, previous))
-        return read_table(self.spark, self.seed_dir, name)
+        table = self.keyed(name)
+        if previous is None:
+            return table.read(SEED) if table.has(SEED) else distinct_by_id(read_table(self.spark, self.seed_dir, name))
+        return table.read(previous)
+
+    def merge_step(self, name: str, load) -> None:
+        """Write this run's version of a keyed table unless an interrupted attempt has done so."""
+        table, previous = self.keyed(name), self._previous_run()
+        if previous is None and not table.has(SEED):
+            table.create(self.input_table(name), SEED)
+        if not table.has(self.run_id):
+            sent = StepStore(self.spark, "sightings").put(loading.sightings(load, name), pin=True)
+            changes = merge.changed_rows(self.input_table(name), sent, name)
+            table.apply(changes, SEED if previous is None else previous, self.run_id)
+        self._finish(name, table.contents(self.run_id)["rows"])
+
+    def records_step(self) -> None:
+        """Bring the team records up to date from the changed matches, or make them if there are none."""
+        table, previous = self.keyed("team_records"), self._previous_run()
+        if not table.has(self.run_id):
+            matches = self.read("matches")
+            if previous is not None and table.has(previous):
+                changed = self.keyed("matches").changes(self.run_id)
+                table.apply(records.record_changes(table.read(previous), changed, matches), previous, self.run_id)
+            else:
+                table.create(records.team_records(matches), self.run_id)
+        self._finish("team_records", table.contents(self.run_id)["rows"])
 
     def _finish(self, step: str, rows: int) -> None:
         """Mark a step complete: a small file written after the step's output."""
-        p, fs = self._fs(self._marker(step, self.run_id))
+        p, fs = hadoop_path(self.spark, self._marker(step, self.run_id))
         out = fs.create(p, True)
         out.write(bytearray(f"{step}\t{rows}\n".encode()))
         out.close()
@@ -162,8 +196,7 @@ class DailyRefresh:
             if self.step_done(step):
                 self.log.append((self.run_id, step, None, "skipped: already done", 0.0))
             else:
-                if load is None and step in ("competitions", "teams", "matches", "standings",
-                                             "payload_rejects"):
+                if load is None and step in LOAD_STEPS:
                     load = loading.prepare_load(payloads, self.input_table("teams"),
                                                 F.lit(self.load_time).cast("timestamp_ntz"),
                                                 persist=True)
@@ -188,29 +221,27 @@ class DailyRefresh:
             seed.write.mode("overwrite").partitionBy("sync_id").parquet(path)
 
     def _run_step(self, step: str, load) -> None:
-        if step == "competitions":
-            self.write_step(step, loading.merged_competitions(load, self.input_table("competitions")))
-        elif step == "teams":
-            self.write_step(step, load.merged_teams)
-            loading.use_merged_teams(load, self.read("teams"))
-        elif step == "matches":
-            self.write_step(step, loading.merged_matches(load, self.input_table("matches")))
+        if step in ("competitions", "teams", "matches"):
+            self.merge_step(step, load)
+            if step == "teams":
+                loading.use_merged_teams(load, self.read("teams"))
         elif step == "standings":
-            # One id per load: syncs that are stored already keep their rows and times.
-            stored = [r[0] for r in self.read("standings").select("sync_id").distinct().collect()]
-            new_rows = loading.new_standings(load).where(~F.col("sync_id").isin(stored))
+            # Syncs of the first tables keep their rows and times.  Later ones without a
+            # completion marker may be there in part, so they are written again.
+            seeded = read_table(self.spark, self.seed_dir, "standings").select("sync_id").distinct()
+            new_rows = loading.new_standings(load).join(seeded, "sync_id", "left_anti")
             (new_rows.write.mode("overwrite").partitionBy("sync_id")
              .option("partitionOverwriteMode", "dynamic")
              .parquet(f"{self.warehouse}/standings"))
             self._finish(step, new_rows.count())
         elif step == "payload_rejects":
             self.write_step(step, loading.payload_rejects(load))
+        elif step == "team_records":
+            self.records_step()
         elif step == "team_stats_agg":
-            games = team_games(finished_matches(self.read("matches"), *GAME_COLUMNS))
-            self.write_step(step, team_ops.team_stats(games))
+            self.write_step(step, records.stats_of(self.read("team_records")))
         elif step == "team_form":
-            games = team_games(finished_matches(self.read("matches"), *GAME_COLUMNS))
-            self.write_step(step, team_ops.team_form(games, 5))
+            self.write_step(step, records.form_of(self.read("team_records")))
         elif step == "quality_gate":
             gate = quality.quality_gate(self.read("matches"), self.read("team_stats_agg"),
                                         F.lit(self.as_of).cast("timestamp_ntz"))

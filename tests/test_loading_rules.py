@@ -68,7 +68,7 @@ def test_competitions_keep_code_update_name_and_null_country(spark, base_docs):
                                    schemas.COMPETITIONS)
     load = loading.prepare_load(_payloads(spark, base_docs), spark.createDataFrame([], schemas.TEAMS),
                                 LOAD)
-    comps = {r["id"]: r for r in loading.merged_competitions(load, stored).collect()}
+    comps = {r["id"]: r for r in loading.merged(load, "competitions", stored).collect()}
     assert comps[20]["name"] == "Premier League" and comps[20]["country"] is None
     assert comps[20]["created_at"] == T0
     assert comps[10]["country"] == "Europa" and comps[10]["name"] == "Champions League"
@@ -94,7 +94,7 @@ def test_match_upsert_is_partial(spark, base_docs):
     ]
     load = loading.prepare_load(_payloads(spark, docs), spark.createDataFrame([], schemas.TEAMS),
                                 LOAD)
-    merged = {r["id"]: r for r in loading.merged_matches(load, stored).collect()}
+    merged = {r["id"]: r for r in loading.merged(load, "matches", stored).collect()}
     assert merged[8]["status"] == "FINISHED" and merged[8]["home_goals"] == 1
     assert merged[8]["away_goals"] == 0 and merged[8]["winner"] == "HOME_TEAM"
     assert merged[8]["match_date"] == dt.datetime(2024, 12, 1)
