@@ -14,7 +14,7 @@ from matchday.functions.outcomes import AWAY_TEAM, DRAW, HOME_TEAM
 from matchday.operators.matches import (
     FINISHED, GAME_COLUMNS, distinct_by_id, finished_matches, team_games,
 )
-from matchday.operators.teams import computed_league_table
+from matchday.operators.teams import league_table_of, league_totals
 
 
 def match_scores(events: DataFrame) -> DataFrame:
@@ -46,16 +46,28 @@ def live_score_check(scores: DataFrame, matches: DataFrame) -> DataFrame:
         "match_id", "live_home", "live_away", "unassigned", "home_goals", "away_goals", agrees.alias("agrees"))
 
 
-def live_league_table(matches: DataFrame, scores: DataFrame) -> DataFrame:
-    """League tables in which a match under way counts with its score so far."""
-    under_way = distinct_by_id(matches.where(
+def matches_under_way(matches: DataFrame) -> DataFrame:
+    """The matches that can be played now: not finished, between two known teams."""
+    return distinct_by_id(matches.where(
         (F.col("status") != F.lit(FINISHED)) & (F.col("home_team_id") != F.col("away_team_id"))))
+
+
+def live_league_table(finished: DataFrame, under_way: DataFrame, scores: DataFrame) -> DataFrame:
+    """League tables in which a match under way counts with its score so far.
+
+    ``finished`` holds the league totals of the finished matches.  They do not
+    change during play, so a stream computes them once.
+    """
     leader = (F.when(F.col("live_home") > F.col("live_away"), F.lit(HOME_TEAM))
               .when(F.col("live_home") < F.col("live_away"), F.lit(AWAY_TEAM)).otherwise(F.lit(DRAW)))
     live = under_way.join(scores.withColumnRenamed("match_id", "id"), "id").withColumns(
         {"home_goals": F.col("live_home"), "away_goals": F.col("live_away"), "winner": leader})
-    games = team_games(finished_matches(matches, *GAME_COLUMNS)).withColumn("live", F.lit(False)).unionByName(
-        team_games(live).withColumn("live", F.lit(True)))
-    table = computed_league_table(games, F.count_if("live").alias("live_matches"))
-    return table.select("competition_id", "team_id", "position", "played", "points", "goals_for",
-                        "goals_against", "live_matches")
+    playing = league_totals(team_games(live)).withColumn("live_matches", F.col("played"))
+    both = finished.withColumn("live_matches", F.lit(0).cast("bigint")).unionByName(playing)
+    totals = both.groupBy("competition_id", "team_id").agg(*(F.sum(c).alias(c) for c in both.columns[2:]))
+    return league_table_of(totals).select("competition_id", "team_id", "position", "played", "points", "goals_for",
+                                          "goals_against", "live_matches")
+
+
+def finished_totals(matches: DataFrame) -> DataFrame:
+    return league_totals(team_games(finished_matches(matches, *GAME_COLUMNS)))

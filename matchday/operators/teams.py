@@ -164,20 +164,24 @@ def home_away_split(games: DataFrame) -> DataFrame:
         F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("goals_conceded"))
 
 
-def computed_league_table(games: DataFrame, *extra: Column) -> DataFrame:
-    """League table per competition computed from finished matches, with ``extra`` aggregates at its end."""
+def league_totals(games: DataFrame) -> DataFrame:
+    """What the games add up to for each team of a competition; totals of several sets of games can be added."""
     g = games.where(F.col("team_id").isNotNull())
     other_won = (F.col("win") == 0) & F.col("winner").isin("HOME_TEAM", "AWAY_TEAM")
-    table = g.groupBy("competition_id", "team_id").agg(
+    return g.groupBy("competition_id", "team_id").agg(
         F.count(F.lit(1)).alias("played"),
         F.count(F.when(F.col("win") == 1, F.lit(1))).alias("won"),
         F.count(F.when(F.col("draw") == 1, F.lit(1))).alias("drawn"),
         F.count(F.when(other_won, F.lit(1))).alias("lost"),
         F.coalesce(F.sum("scored"), F.lit(0)).cast("bigint").alias("goals_for"),
-        F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("goals_against"), *extra)
-    added = table.columns[8:]
-    table = (table.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
-                  .withColumn("points", 3 * F.col("won") + F.col("drawn")))
+        F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("goals_against"))
+
+
+def league_table_of(totals: DataFrame) -> DataFrame:
+    """Rank the teams of each competition by their totals; further columns stay at the end."""
+    added = totals.columns[8:]
+    table = (totals.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+                   .withColumn("points", 3 * F.col("won") + F.col("drawn")))
     w = Window.partitionBy("competition_id").orderBy(
         F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc(),
         F.col("team_id").asc())
@@ -187,6 +191,11 @@ def computed_league_table(games: DataFrame, *extra: Column) -> DataFrame:
         "points", *added)
 
 
+def computed_league_table(games: DataFrame) -> DataFrame:
+    """League table per competition computed from finished matches."""
+    return league_table_of(league_totals(games))
+
+
 def rolling_goal_average(games: DataFrame, chunk: str = "quarter") -> DataFrame:
     """Mean goals scored over each team-game and its four predecessors.
 

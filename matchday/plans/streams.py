@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import scores
 from matchday.plans.common import table
 from matchday.session import scratch_path
 from matchday.sources.tables import table_path
@@ -59,8 +58,8 @@ def live_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League tables in which every match in the feed counts with its score so far."""
-    tables = _run(spark, tables_dir, live.match_scores)
-    return scores.live_league_table(table(spark, tables_dir, "matches"), live.read_counts(spark, tables, "match_scores"))
+    tables = _run(spark, tables_dir, live.live_league_table, matches=table(spark, tables_dir, "matches"))
+    return live.read_live_league_table(spark, tables)
 
 
 def event_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:

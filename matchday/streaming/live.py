@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchday import schemas
 from matchday.operators import events as ev
 from matchday.operators import scores
+from matchday.operators.iterative import StepStore
 from matchday.sources import events as src
 from matchday.streaming import sinks
 
@@ -98,6 +99,10 @@ LIVE_SCORES = T.StructType([T.StructField("match_id", T.LongType()),
                             T.StructField("goals", T.LongType())])
 MATCH_SCORES = T.StructType([T.StructField(name, T.LongType())
                              for name in ("match_id", "live_home", "live_away", "unassigned")])
+LEAGUE_TABLE = T.StructType([
+    T.StructField("competition_id", T.LongType()), T.StructField("team_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    *(T.StructField(name, T.LongType()) for name in ("played", "points", "goals_for", "goals_against", "live_matches"))])
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                               T.StructField("event_type", T.StringType()),
                               T.StructField("n", T.LongType())])
@@ -136,10 +141,36 @@ def live_scores(records: DataFrame, tables: StreamTables,
     return _changelog(scores, "live_scores", tables, trigger)
 
 
-def match_scores(records: DataFrame, tables: StreamTables, trigger: dict | None = None) -> StreamingQuery:
-    """Running score of every match in the feed; a replayed payload counts once."""
-    return _changelog(scores.match_scores(src.decode_events(records, keep=["payload"])), "match_scores",
-                      tables, trigger)
+def live_league_table(records: DataFrame, tables: StreamTables, matches: DataFrame,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keep the scores of the matches in the feed and the league tables they lead to current.
+
+    Every batch renews both.  A replayed payload counts once.  What the
+    finished matches add up to is computed once, when the stream starts.
+    """
+    spark = records.sparkSession
+    store = StepStore(spark, "live-league-table")
+    finished = store.put(scores.finished_totals(matches), pin=True)
+    under_way = store.put(scores.matches_under_way(matches), pin=True)
+    scores_root, table_root = tables.table("match_scores"), tables.table("live_league_table")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = sinks.snapshot(spark, scores_root, MATCH_SCORES, batch_id - 1)
+        changed = batch.persist()
+        try:
+            now = before.join(changed, "match_id", "left_anti").unionByName(changed)
+            sinks.write_snapshot(now, scores_root, batch_id)
+        finally:
+            changed.unpersist()
+        now = sinks.snapshot(spark, scores_root, MATCH_SCORES, batch_id)
+        sinks.write_snapshot(scores.live_league_table(finished, under_way, now), table_root, batch_id)
+
+    goals = scores.match_scores(src.decode_events(records, keep=["payload"]))
+    return _start(goals, "live_league_table", tables, handle, output_mode="update", trigger=trigger)
+
+
+def read_live_league_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    return sinks.latest_snapshot(spark, tables.table("live_league_table"), LEAGUE_TABLE)
 
 
 def event_counts_per_window(records: DataFrame, tables: StreamTables,
@@ -160,7 +191,6 @@ def event_counts_per_window(records: DataFrame, tables: StreamTables,
 def read_counts(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame:
     schema, key = {"live_event_counts": (LIVE_COUNTS, ["match_id", "event_type"]),
                    "live_scores": (LIVE_SCORES, ["match_id", "team"]),
-                   "match_scores": (MATCH_SCORES, ["match_id"]),
                    "event_counts_per_window": (WINDOW_COUNTS, ["window_start", "event_type"])}[name]
     return sinks.read_changelog(spark, tables.table(name), schema, key)
 
@@ -177,25 +207,25 @@ def live_feed(records: DataFrame, tables: StreamTables, n: int = 50,
               trigger: dict | None = None) -> StreamingQuery:
     """Keep the ``n`` latest-arrived events and their type distribution current.
 
-    Each micro-batch merges its own top ``n`` (by arrival) with the previous
-    ``n`` rows of state and writes the new state and distribution under its
-    batch id.  A replayed batch reads the state of the batch before it, so it
-    reproduces the same rows.  Refreshes every five seconds by default.
+    Each micro-batch merges its own top ``n`` (by arrival) with the ``n`` rows
+    that the batch before left, which are all the state there is.  A replayed
+    batch starts from the same rows and so gives the same result.  Every task
+    sends its own top ``n`` at most, which a state store with one key for all
+    events could not do.  Refreshes every five seconds by default.
     """
     spark = records.sparkSession
     feed_root, dist_root = tables.table("live_feed"), tables.table("live_feed_distribution")
-    sinks.ensure_table(spark, feed_root, FEED)
     events = src.decode_events(records)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = sinks.latest_batch(spark, feed_root, FEED, before=batch_id)
+        previous = sinks.snapshot(spark, feed_root, FEED, batch_id - 1)
         merged = (batch.select(*ev.LIVE_COLUMNS, "broker_time")
                   .unionByName(previous.drop("arrival_rank")))
         top = ev.latest_events(merged, n, extra=["broker_time"])
         top = top.select(*[f.name for f in FEED.fields]).persist()
         try:
-            sinks.write_batch(top, feed_root, batch_id)
-            sinks.write_batch(ev.event_type_distribution(top), dist_root, batch_id)
+            sinks.write_snapshot(top, feed_root, batch_id)
+            sinks.write_snapshot(ev.event_type_distribution(top), dist_root, batch_id)
         finally:
             top.unpersist()
 
@@ -204,4 +234,9 @@ def live_feed(records: DataFrame, tables: StreamTables, n: int = 50,
 
 
 def read_live_feed(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return sinks.latest_batch(spark, tables.table("live_feed"), FEED).drop("broker_time")
+    return sinks.latest_snapshot(spark, tables.table("live_feed"), FEED).drop("broker_time")
+
+
+def read_feed_distribution(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Count and share of each event type among the events of the feed."""
+    return sinks.latest_snapshot(spark, tables.table("live_feed_distribution"), DISTRIBUTION)

@@ -5,6 +5,10 @@ overwrite of that folder, so a batch that is replayed after a failure
 replaces its own earlier output instead of adding copies.  Append tables are
 read as the union of all batch folders; changelog tables (running counts) keep
 the row of the newest batch per key.
+
+Snapshot tables hold the whole current state after a batch, such as the latest
+events or the league tables.  They take turns in a few folders, so they stay
+as small after any number of batches, and a reader always finds a complete one.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+SLOTS = 4
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -46,11 +51,21 @@ def read_changelog(spark: SparkSession, root: str, schema: T.StructType,
     return newest.select(*key, "_v.*")
 
 
-def latest_batch(spark: SparkSession, root: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
-    """Rows of the newest batch folder (optionally the newest before ``before``)."""
-    rows = spark.read.schema(_with_batch(schema)).parquet(root)
-    if before is not None:
-        rows = rows.where(F.col(BATCH) < before)
-    newest = rows.select(F.max(BATCH)).scalar()
-    return rows.where(F.col(BATCH) == newest).drop(BATCH)
+def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
+    df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+        f"{root.rstrip('/')}/slot={batch_id % SLOTS}")
+
+
+def snapshot(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The state that the given batch left; empty before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(_with_batch(schema)).parquet(f"{root.rstrip('/')}/slot={batch_id % SLOTS}")
+    return rows.where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
+def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest state; a stream may go on writing meanwhile."""
+    rows = (spark.read.schema(_with_batch(schema)).option("ignoreMissingFiles", "true")
+            .parquet(root).drop("slot"))
+    return rows.where(F.col(BATCH) == rows.select(F.max(BATCH)).scalar()).drop(BATCH)

@@ -96,6 +96,48 @@ def test_restart_and_replay_add_nothing(spark, tmp_path):
     assert_same_rows(counts, duckdb_result(tables_dir, streams_sql.LIVE_EVENT_COUNTS), "counts")
 
 
+def test_snapshots_stay_small_and_replay_changes_nothing(spark, tmp_path):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    staged = _split_topic(spark, tables_dir, str(tmp_path / "staged"), 7)
+    landing, tables = tmp_path / "landing", live.StreamTables(str(tmp_path / "app"))
+    landing.mkdir()
+    matches = read_table(spark, tables_dir, "matches")
+
+    def run(start, **options):
+        query = start(read_event_files(spark, str(landing), max_files_per_trigger=1), tables,
+                      trigger={"availableNow": True}, **options)
+        query.awaitTermination()
+
+    def results():
+        feed, table = live.read_live_feed(spark, tables), live.read_live_league_table(spark, tables)
+        return sorted(map(repr, feed.collect())), sorted(map(repr, table.collect()))
+
+    seen = []
+    for part in (range(5), range(5, 7)):  # the second run starts from the checkpoint
+        for i in part:
+            name = next(f for f in os.listdir(staged[i]) if f.endswith(".parquet"))
+            shutil.copy(os.path.join(staged[i], name), landing / f"part-{i}.parquet")
+        run(live.live_feed)
+        run(live.live_league_table, matches=matches)
+        seen.append(results())
+    assert seen[0][1] != seen[1][1]  # the tables change while records arrive
+    for name in ("live_feed", "live_feed_distribution", "match_scores", "live_league_table"):
+        assert len([f for f in os.listdir(tables.table(name)) if f.startswith("slot=")]) == 4
+
+    for name in ("live_feed", "live_league_table"):  # without its commit, the last batch runs again
+        commits = tables.checkpoint(name) + "/commits"
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for file in (str(last), f".{last}.crc"):
+            if os.path.exists(os.path.join(commits, file)):
+                os.remove(os.path.join(commits, file))
+    run(live.live_feed)
+    run(live.live_league_table, matches=matches)
+    assert results() == seen[1]
+    assert_same_rows(live.read_live_feed(spark, tables), duckdb_result(tables_dir, streams_sql.LIVE_FEED), "feed")
+    assert_same_rows(live.read_live_league_table(spark, tables),
+                     duckdb_result(tables_dir, streams_sql.LIVE_LEAGUE_TABLE), "tables")
+
+
 def test_strict_mode_stops_on_invalid_record(spark, tmp_path):
     tables_dir = os.path.join(data_root(), "sf0.001")
     records = read_event_files(spark, tables_dir, "event_messages.parquet")
