@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.plans.refresh import current_table, is_warehouse
-from matchday.sources.tables import read_table
+from matchday.session import scratch_path
+from matchday.sources.tables import overwrite_table, read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read(spark, tables_dir, name)
 
 
+def overwritten(spark: SparkSession, target_dir: str | None, **tables: DataFrame) -> DataFrame:
+    """Replace tables of ``target_dir`` (default: a new folder below the checkpoint folder); return the first."""
+    target_dir = target_dir or scratch_path(spark, "tables")
+    for name, rows in tables.items():
+        overwrite_table(rows, target_dir, name)
+    return read_table(spark, target_dir, next(iter(tables)))
+
+
 def default_as_of(spark: SparkSession, tables_dir: str):
     """The reference time of a folder of stored tables: its latest insert.
 

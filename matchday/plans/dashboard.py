@@ -61,11 +61,9 @@ def sql_query(spark: SparkSession, tables_dir: str, text: str = TEAM_PAGE, args:
     parameters (``:name``), so that values never become part of the text.
     """
     views = {name: table(spark, tables_dir, name) for name in ("competitions", "teams", "matches", "standings")}
-    if is_warehouse(spark, tables_dir):
-        views |= {name: current_table(spark, tables_dir, name) for name in ("team_stats_agg", "team_form")}
-    else:
-        views |= {"team_stats_agg": teams.team_stats(spark, tables_dir), "team_form": teams.team_form(spark, tables_dir),
-                  "live_events": live_event_rows(table(spark, tables_dir, "event_messages"))}
+    views |= {"team_stats_agg": teams.known_stats(spark, tables_dir), "team_form": teams.known_form(spark, tables_dir)}
+    if not is_warehouse(spark, tables_dir):
+        views["live_events"] = live_event_rows(table(spark, tables_dir, "event_messages"))
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return spark.sql(text, args=args or {})

@@ -6,45 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import events as ev
 from matchday.operators import scores
-from matchday.plans.common import table
-from matchday.plans.loading import upsert_matches
-from matchday.session import scratch_path
+from matchday.plans.common import overwritten, table
+from matchday.plans.loading import merged_matches
 from matchday.sources import events as src
-from matchday.sources.tables import overwrite_table, read_table
+from matchday.streaming.sources import TOPIC, publish_to_kafka
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.decode_events(table(spark, tables_dir, "event_messages"))
 
 
-def _overwritten(spark: SparkSession, rows: DataFrame, target_dir: str | None, name: str) -> DataFrame:
-    """Replace a table of ``target_dir`` (default: a new folder below the checkpoint folder) and read it."""
-    target_dir = target_dir or scratch_path(spark, "events")
-    overwrite_table(rows, target_dir, name)
-    return read_table(spark, target_dir, name)
-
-
 def backfill_live_events(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Overwrite the live events table from the whole retained topic in one batch."""
     rows = src.live_event_rows(table(spark, tables_dir, "event_messages"))
-    return _overwritten(spark, rows, target_dir, "live_events")
+    return overwritten(spark, target_dir, live_events=rows)
 
 
 def event_rejects(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Overwrite the rejects table with the topic's records that are no valid events."""
     rows = src.event_rejects(table(spark, tables_dir, "event_messages"))
-    return _overwritten(spark, rows, target_dir, "event_rejects")
+    return overwritten(spark, target_dir, event_rejects=rows)
+
 
+def publish_events(spark: SparkSession, tables_dir: str, servers: str | None = None, topic: str = TOPIC) -> DataFrame:
+    """Send the stored live events as JSON messages to the ``topic`` and return them.
 
-def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON messages that publishing the stored live events would send."""
-    return src.encode_events(src.live_event_rows(table(spark, tables_dir, "event_messages")))
+    ``servers`` is the address of the brokers.  Without one nothing is sent.
+    """
+    messages = src.encode_events(src.live_event_rows(table(spark, tables_dir, "event_messages")))
+    if servers is not None:
+        publish_to_kafka(messages, servers, topic)
+    return messages
 
 
 def live_score_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goals counted from the live feed next to the final scores that were loaded later."""
     events = src.decode_events(table(spark, tables_dir, "event_messages"), keep=["payload"])
-    return scores.live_score_check(scores.match_scores(events), upsert_matches(spark, tables_dir))
+    return scores.live_score_check(scores.match_scores(events), merged_matches(spark, tables_dir))
 
 
 def latest_events(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:

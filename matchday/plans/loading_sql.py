@@ -318,3 +318,16 @@ versions AS (
 SELECT id AS match_id, row_number() OVER w AS version, status, home_goals, away_goals, winner,
        sync_id AS from_sync_id, lead(sync_id) OVER w AS to_sync_id
 FROM versions WINDOW w AS (PARTITION BY id ORDER BY sync_id NULLS FIRST)"""
+
+
+def _actions(table: str, merged: str) -> str:
+    columns = f"(SELECT DISTINCT * FROM {table})"
+    return f"""SELECT '{table}' AS table_name, n.id, CASE WHEN o.id IS NULL THEN 'insert' ELSE 'update' END AS action
+FROM (({merged}) EXCEPT SELECT * FROM {columns}) n LEFT JOIN {columns} o ON n.id = o.id"""
+
+
+EXPORT_BASE_TABLES = f"""{_actions('competitions', UPSERT_COMPETITIONS)}
+UNION ALL {_actions('teams', UPSERT_TEAMS)}
+UNION ALL {_actions('matches', UPSERT_MATCHES)}
+UNION ALL SELECT DISTINCT 'standings', sync_id, CASE WHEN sync_id IN (SELECT sync_id FROM standings) THEN 'update' ELSE 'insert' END
+FROM (SELECT sync_id FROM (({APPEND_STANDINGS}) EXCEPT SELECT * FROM standings))"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import reports
 from matchday.plans.common import default_as_of, table
-from matchday.plans.teams import team_stats
+from matchday.plans.teams import known_stats
 
 
 def overview_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def league_table_latest(spark: SparkSession, tables_dir: str,
 
 
 def team_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.team_analysis(team_stats(spark, tables_dir), table(spark, tables_dir, "teams"))
+    return reports.team_analysis(known_stats(spark, tables_dir), table(spark, tables_dir, "teams"))
 
 
 def team_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
 
-from matchday.plans.events_sql import BACKFILL_LIVE_EVENTS, DECODED, LATEST_EVENTS
+from matchday.plans.events_sql import BACKFILL_LIVE_EVENTS, DECODED, EVENT_REJECTS, LATEST_EVENTS
 from matchday.plans.loading_sql import UPSERT_MATCHES
 
 INGEST_LIVE_EVENTS = BACKFILL_LIVE_EVENTS
@@ -56,3 +56,10 @@ SELECT competition_id, team_id,
        row_number() OVER (PARTITION BY competition_id ORDER BY points DESC, goals_for - goals_against DESC,
                           goals_for DESC, team_id) AS position,
        played, points, goals_for, goals_against, live_matches FROM t"""
+
+EXPORT_LIVE_EVENTS = f"""WITH good AS ({BACKFILL_LIVE_EVENTS}), bad AS ({EVENT_REJECTS}),
+r AS (SELECT topic_partition, record_offset, 1 AS good FROM good
+      UNION ALL SELECT topic_partition, record_offset, 0 FROM bad)
+SELECT topic_partition, CAST(sum(good) AS BIGINT) AS stored, CAST(sum(1 - good) AS BIGINT) AS rejected,
+       max(record_offset) + 1 AS next_offset
+FROM r GROUP BY topic_partition"""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from matchday.operators import matches as m
 from matchday.operators import projection, reports, schedule, teams
 from matchday.operators.iterative import StepStore
-from matchday.plans.common import table
-from matchday.sources.tables import write_jdbc_table
+from matchday.plans.common import overwritten, table
+from matchday.plans.refresh import is_warehouse
+from matchday.sources.database import replace_table
 
 
 def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,18 +28,32 @@ def team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
         "result")
 
 
-def team_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-team record over all finished matches (the team statistics table)."""
+def known_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team statistics as the refresh has stored them, or computed for a plain folder of tables."""
+    if is_warehouse(spark, tables_dir):
+        return table(spark, tables_dir, "team_stats_agg")
     return teams.team_stats(_games(spark, tables_dir))
 
 
+def known_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team form table, as :func:`known_stats`."""
+    if is_warehouse(spark, tables_dir):
+        return table(spark, tables_dir, "team_form")
+    return teams.team_form(_games(spark, tables_dir))
+
+
+def team_stats(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Overwrite the team statistics table: each team's record over all finished matches."""
+    return overwritten(spark, target_dir, team_stats_agg=teams.team_stats(_games(spark, tables_dir)))
+
+
 def team_stats_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return teams.team_stats_by_competition(_games(spark, tables_dir))
 
 
-def team_form(spark: SparkSession, tables_dir: str, last_n: int = 5) -> DataFrame:
-    """Latest ``last_n`` results per team, newest first (the team form table)."""
-    return teams.team_form(_games(spark, tables_dir), last_n)
+def team_form(spark: SparkSession, tables_dir: str, last_n: int = 5, target_dir: str | None = None) -> DataFrame:
+    """Overwrite the team form table: each team's latest ``last_n`` results, newest first."""
+    return overwritten(spark, target_dir, team_form=teams.team_form(_games(spark, tables_dir), last_n))
 
 
 def rolling_form(spark: SparkSession, tables_dir: str, last_n: int = 5) -> DataFrame:
@@ -98,6 +113,6 @@ def export_team_tables(spark: SparkSession, tables_dir: str, url: str | None = N
     rows = stats.join(form, stats.team_id.eqNullSafe(form.form_team_id), "left").select(*stats.columns, "last_5_form")
     if url is not None:
         rows = StepStore(spark, "team-export").put(rows)
-        write_jdbc_table(rows.drop("last_5_form"), url, "team_stats_agg", properties or {})
-        write_jdbc_table(rows.select("team_id", "last_5_form"), url, "team_form", properties or {})
+        replace_table(rows.drop("last_5_form"), url, "team_stats_agg", properties or {})
+        replace_table(rows.select("team_id", "last_5_form"), url, "team_form", properties or {})
     return rows

@@ -8,6 +8,7 @@ batch tables of :mod:`matchday.streaming.sinks`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,18 @@ def _start(df: DataFrame, name: str, tables: StreamTables, handler, output_mode:
     return writer.start()
 
 
+PROGRESS = T.StructType([T.StructField("topic_partition", T.IntegerType()),
+                         *(T.StructField(name, T.LongType()) for name in ("stored", "rejected", "next_offset"))])
+
+
 def ingest_live_events(records: DataFrame, tables: StreamTables, strict: bool = False,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       store: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Append every valid event to ``live_events`` and every invalid record to ``event_rejects``.
 
+    With ``store``, the events of each batch are handed to it instead.  It
+    gets a batch again if that was interrupted, and must not store it twice.
+
     Nothing is deduplicated, windowed or dropped for lateness.  In strict mode
     a batch holding an invalid record fails the query before anything of it
     is written, so the batch is retried after a restart.
@@ -75,8 +84,18 @@ def ingest_live_events(records: DataFrame, tables: StreamTables, strict: bool =
                         f"rejected: {first[0]['reason']}")
             valid = batch.where(F.col("_reason").isNull()).select(
                 "topic_partition", "record_offset", *src.decoded_columns(F.col("_event")))
-            sinks.write_batch(valid, tables.table("live_events"), batch_id)
+            if store is None:
+                sinks.write_batch(valid, tables.table("live_events"), batch_id)
+            else:
+                store(valid)
             sinks.write_batch(rejects, tables.table("event_rejects"), batch_id)
+            arrived = batch.select("topic_partition", F.col("_reason").isNull().cast("bigint").alias("stored"),
+                                   F.col("_reason").isNotNull().cast("bigint").alias("rejected"),
+                                   (F.col("record_offset") + 1).alias("next_offset"))
+            before = sinks.snapshot(spark, tables.table("progress"), PROGRESS, batch_id - 1)
+            sinks.write_snapshot(before.unionByName(arrived).groupBy("topic_partition").agg(
+                F.sum("stored").alias("stored"), F.sum("rejected").alias("rejected"),
+                F.max("next_offset").alias("next_offset")), tables.table("progress"), batch_id)
         finally:
             batch.unpersist()
 
@@ -87,6 +106,11 @@ def read_live_events(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return sinks.read_appended(spark, tables.table("live_events"), schemas.LIVE_EVENTS)
 
 
+def read_progress(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """How many records of each topic partition were stored and rejected, and where a restart goes on."""
+    return sinks.latest_snapshot(spark, tables.table("progress"), PROGRESS)
+
+
 def read_event_rejects(spark: SparkSession, tables: StreamTables) -> DataFrame:
     return sinks.read_appended(spark, tables.table("event_rejects"), schemas.EVENT_REJECTS)
 

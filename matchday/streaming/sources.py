@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
+from matchday.session import hadoop_path
 
 TOPIC = "match-events"
 
@@ -46,6 +47,28 @@ def read_event_files(spark: SparkSession, path: str, file_glob: str | None = Non
     return reader.parquet(path)
 
 
+def subscribe(records: DataFrame, log: DataFrame, positions: str, start: str = "latest") -> DataFrame:
+    """Read a retained topic log as a consumer that keeps its position.
+
+    ``records`` streams the files of ``log``.  The first time, the end of each
+    topic partition is stored in the folder ``positions``, and with ``start``
+    "latest" only later records come through; "earliest" gives all.  A restart
+    finds the folder and goes on from the checkpoint of its query.  Topic
+    partitions that appear later are read from their beginning.
+    """
+    if start not in ("latest", "earliest"):
+        raise ValueError(f"start must be latest or earliest, not {start}")
+    spark = records.sparkSession
+    marker, fs = hadoop_path(spark, f"{positions}/_SUCCESS")
+    if not fs.exists(marker):
+        seen = log.where(F.lit(start == "latest"))
+        ends = seen.groupBy(F.col("topic_partition").alias("_partition")).agg(F.max("record_offset").alias("_end"))
+        ends.coalesce(1).write.mode("overwrite").parquet(positions)
+    ends = spark.read.schema("_partition int, _end bigint").parquet(positions)  # one row per topic partition
+    return (records.join(F.broadcast(ends), F.col("topic_partition") == F.col("_partition"), "left")
+            .where(F.col("_end").isNull() | (F.col("record_offset") > F.col("_end"))).drop("_partition", "_end"))
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC) -> None:
     """Send encoded messages unkeyed; wait for all replicas and retry up to three times."""
     (messages.select("value").write.format("kafka")

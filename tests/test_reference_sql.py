@@ -112,6 +112,7 @@ LOADING_CASES = {
     "upsert_competitions": (loading.upsert_competitions, loading_sql.UPSERT_COMPETITIONS),
     "upsert_teams": (loading.upsert_teams, loading_sql.UPSERT_TEAMS),
     "upsert_matches": (loading.upsert_matches, loading_sql.UPSERT_MATCHES),
+    "export_base_tables": (loading.export_base_tables, loading_sql.EXPORT_BASE_TABLES),
     "append_standings": (loading.append_standings, loading_sql.APPEND_STANDINGS),
     "payload_rejects": (loading.payload_rejects, loading_sql.PAYLOAD_REJECTS),
     "team_name_history": (loading.team_name_history, loading_sql.TEAM_NAME_HISTORY),

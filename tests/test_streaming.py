@@ -25,6 +25,7 @@ STREAM_CASES = {
     "live_league_table": (streams.live_league_table, streams_sql.LIVE_LEAGUE_TABLE),
     "live_score_check": (events.live_score_check, streams_sql.LIVE_SCORE_CHECK),
     "live_feed": (streams.live_feed, streams_sql.LIVE_FEED),
+    "export_live_events": (streams.export_live_events, streams_sql.EXPORT_LIVE_EVENTS),
 }
 
 
@@ -96,6 +97,28 @@ def test_restart_and_replay_add_nothing(spark, tmp_path):
     assert_same_rows(counts, duckdb_result(tables_dir, streams_sql.LIVE_EVENT_COUNTS), "counts")
 
 
+def test_subscription_starts_at_the_end_and_resumes(spark, tmp_path):
+    log = read_table(spark, os.path.join(data_root(), "sf0.001"), "event_messages")
+    ends = log.agg(F.max("record_offset")).first()[0]
+    folder, app = str(tmp_path / "event_messages.parquet"), str(tmp_path / "app")
+
+    def run(start="latest"):
+        progress = streams.export_live_events(spark, str(tmp_path), start=start, app_dir=app).collect()
+        return sum(r.stored + r.rejected for r in progress)
+
+    log.where(F.col("record_offset") < 100).write.parquet(folder)
+    assert run() == 0  # nothing arrived since the first start
+    more = log.where(F.col("record_offset").between(100, 199))
+    more.write.mode("append").parquet(folder)
+    assert run() == more.count()
+    log.where(F.col("record_offset") >= 200).write.mode("append").parquet(folder)
+    rest = log.where(F.col("record_offset") >= 100)
+    assert ends > 200 and run("earliest") == rest.count()  # the stored position counts, not the new start
+    stored = live.read_live_events(spark, live.StreamTables(app))
+    assert stored.count() == stored.select("topic_partition", "record_offset").distinct().count()
+    assert run() == rest.count()
+
+
 def test_snapshots_stay_small_and_replay_changes_nothing(spark, tmp_path):
     tables_dir = os.path.join(data_root(), "sf0.001")
     staged = _split_topic(spark, tables_dir, str(tmp_path / "staged"), 7)
