@@ -10,6 +10,10 @@ banded edit distance.
 Lines meet in the index as 64-bit hashes, which are aggregated by key, so a
 segment shared by very many lines is no burden.  Texts are compared only for
 lines that met another one, and each comparison stops at its first match.
+Many lines can share a segment without being alike, such as those made from one
+template.  A line's marks, 64 bits that an edit changes little, tell most of
+these apart: the lines under a crowded key only meet if they also share a block
+of their marks, which spreads them over many small groups.
 """
 
 from __future__ import annotations
@@ -19,7 +23,10 @@ from pyspark.sql import functions as F
 
 from matchday.operators.iterative import StepStore
 
-_SLOTS = 1 << 20
+#: Up to so many values are broadcast to drop rows before a shuffle.
+MAX_SCREENED = 1 << 22
+#: Keys with more lines than this are crowded.
+CROWDED = 200
 
 
 def _segment_start(length: Column, segment: int, segments: int) -> Column:
@@ -66,15 +73,29 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def _only(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` occurs in ``wanted``.
+    """The rows of ``df`` whose ``column`` occurs in the table ``wanted``, which holds nothing else.
 
     Most other rows are dropped before the shuffle: the wanted values are
-    mapped to ``_SLOTS`` slots, so the broadcast table has a fixed largest size.
+    mapped to slots, at least sixteen for each of them, and the slots are
+    broadcast.  More than ``MAX_SCREENED`` values are joined only.
     """
-    slot = F.pmod(F.col(column), F.lit(_SLOTS))
-    slots = wanted.select(slot.cast("int").alias("_slot")).distinct()
-    return (df.join(F.broadcast(slots), slot.cast("int") == F.col("_slot"), "left_semi")
-            .join(wanted, column, "left_semi"))
+    n_wanted = wanted.count()
+    if n_wanted <= MAX_SCREENED:
+        n_slots = 1 << (16 * n_wanted).bit_length()
+        slot = F.pmod(F.col(column), F.lit(n_slots)).cast("int")
+        df = df.join(F.broadcast(wanted.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
+    return df.join(wanted, column, "left_semi")
+
+
+def marks(line: Column) -> Column:
+    """64 bits, each the parity of how many pairs of neighbouring characters fall on it.
+
+    An edit takes away two pairs and adds two at most, so it changes no more than four bits.
+    """
+    characters = F.split(line, "")
+    pairs = F.zip_with(characters, F.slice(characters, 2, F.size(characters)), lambda one, next_one: F.hash(one, next_one))
+    return F.aggregate(pairs, F.lit(0).cast("bigint"), lambda bits, pair: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(pair, F.lit(64)))))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
@@ -98,14 +119,30 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) ->
                        .where((F.col("segment") <= max_edits) & (F.col("low") != F.col("high"))).select("key"), pin=True)
     met = store.put(_only(keys, shared, "key").select("a").distinct(), pin=True)
     texts = store.put(_only(lines, met, "a").join(first, ["a", "b"]).where(place == F.col("first"))
-                      .select("a", "b", "line", "first"), pin=True)
-    near = store.put(_near_earlier(texts, max_edits).withColumn("near", F.lit(True)), pin=True)
+                      .select("a", "b", "line", "first", marks(F.col("line")).alias("marks")), pin=True)
+    own = texts.select(F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
+    crowded = store.put(own.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), pin=True)
+    near = store.put(_near_earlier(texts, crowded, max_edits).withColumn("near", F.lit(True)), pin=True)
     return (marked.join(first.join(near, ["a", "b"], "left"), ["a", "b"])
             .where((place != F.col("first")) | F.col("near"))
             .select("doc_id", "line_no", (place == F.col("first")).alias("near")))
 
 
-def _near_earlier(texts: DataFrame, max_edits: int) -> DataFrame:
+def _spread(keyed: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
+    """Replace each crowded key by one key for every block of the line's marks.
+
+    There is one block more than bits that may differ, so near lines share one.
+    """
+    n_blocks = 4 * max_edits + 1
+    width = 64 // n_blocks
+    blocks = F.array(*(F.xxhash64("key", F.lit(i), F.call_function("shiftrightunsigned", "marks", F.lit(i * width))
+                                  .bitwiseAND(F.lit((1 << width) - 1))) for i in range(n_blocks)))
+    is_crowded = F.col("_crowded").isNotNull()
+    return (keyed.join(crowded.withColumnRenamed("key", "_crowded"), F.col("key") == F.col("_crowded"), "left")
+            .withColumn("key", F.explode(F.when(is_crowded, blocks).otherwise(F.array("key")))).drop("_crowded"))
+
+
+def _near_earlier(texts: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
     """The distinct lines that have an earlier line within ``max_edits``.
 
     Either of two lines can be the earlier one, so both directions of the
@@ -113,13 +150,15 @@ def _near_earlier(texts: DataFrame, max_edits: int) -> DataFrame:
     similar lines do not multiply into pairs.
     """
     line = F.col("line")
-    own = texts.withColumn("key", F.explode(segment_keys(line, max_edits)))
-    probing = texts.withColumn("key", F.explode(F.concat(segment_keys(line, max_edits), probe_keys(line, max_edits))))
+    every_key = F.concat(segment_keys(line, max_edits), probe_keys(line, max_edits))
+    own = _spread(texts.withColumn("key", F.explode(segment_keys(line, max_edits))), crowded, max_edits)
+    probing = _spread(texts.withColumn("key", F.explode(every_key)), crowded, max_edits)
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        close = F.levenshtein(F.col("l.line"), F.col("e.line"), max_edits)
-        return (later.alias("l").join(earlier.alias("e"), (F.col("l.key") == F.col("e.key"))
-                                      & (F.col("e.first") < F.col("l.first")) & (close >= 0), "left_semi")
+        alike = F.bit_count(F.col("l.marks").bitwiseXOR(F.col("e.marks"))) <= 4 * max_edits
+        close = F.levenshtein(F.col("l.line"), F.col("e.line"), max_edits) >= 0
+        return (later.alias("l").join(earlier.alias("e"), (F.col("l.key") == F.col("e.key")) & alike
+                                      & (F.col("e.first") < F.col("l.first")) & close, "left_semi")
                 .select("a", "b"))
 
     return matched(probing, own).unionByName(matched(own, probing)).distinct()
