@@ -111,12 +111,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     firsts = {r["range"]: r["first"] for r in ranged.groupBy("range").agg(F.max("doc_id").alias("first")).collect()}
     filled = sorted(firsts)
     borrowers = {firsts[part]: filled[(i + 1) % len(filled)] for i, part in enumerate(filled)}
-    lent = texts.where(F.col("doc_id").isin(list(borrowers))).groupBy("doc_id").agg(F.min("text").alias("text"))
-    if borrowers:
-        to = F.create_map(*(F.lit(x) for pair in borrowers.items() for x in pair))
-        lent = lent.withColumn("range", to[F.col("doc_id")])
-    else:
-        lent = lent.withColumn("range", F.lit(0))
+    # Rows without an id come last; they have a first one of their own if their range holds nothing else.
+    to_null = F.lit(borrowers.pop(None, None)).cast("int")
+    to = F.create_map(*(F.lit(x) for pair in borrowers.items() for x in pair)).cast("map<bigint,int>")
+    lent = (texts.withColumn("range", F.when(F.col("doc_id").isNull(), to_null).otherwise(to[F.col("doc_id")]))
+            .where(F.col("range").isNotNull()).groupBy("doc_id", "range").agg(F.min("text").alias("text"))
+            .select("doc_id", "text", "range"))
     return (ranged.withColumn("borrowed", F.lit(False)).unionByName(lent.withColumn("borrowed", F.lit(True)))
             .repartitionById(n_ranges, F.col("range"))
             .sortWithinPartitions("range", "borrowed", F.col("doc_id").desc(), "text")

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.manifest import ranked
 from matchday.llm.text import utf8
 from matchday.operators.iterative import StepStore
 
@@ -248,6 +249,19 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         _by_string(pieces.where(F.col("contexts") > MANY_CONTEXTS), length))
 
 
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Move ``doc_id`` to ``_id`` and give each row an id of its own in the same order.
+
+    Ids that are unique already are taken as they are, which spares sorting the texts.
+    """
+    odd_ids = texts.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
+    if odd_ids.isEmpty():
+        return texts.withColumn("_id", F.col("doc_id"))
+    rows = texts.withColumnRenamed("doc_id", "_id").withColumn("all", F.lit(0))
+    rows = ranked(StepStore(texts.sparkSession, "rows"), rows, "all", [F.col("_id").asc_nulls_first(), F.col("text")])
+    return rows.select(F.col("low").alias("doc_id"), "text", "_id")
+
+
 LEFT = "n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary"
 
 
@@ -257,10 +271,11 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept``, the remaining bytes; a cut can fall inside a character.
     Earlier means a smaller ``doc_id``, or an earlier start in the same
-    document.  Null texts count as empty.  ``doc_id`` must be unique.  Only
-    ``doc_id`` and ``text`` are read.
+    document.  Null texts count as empty.  A null ``doc_id`` comes before all
+    others, and rows with the same one follow each other in the order of their
+    texts.  Only ``doc_id`` and ``text`` are read.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = _numbered(docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")))
     ranges = (repeated_ranges(texts, length).groupBy("doc_id")
               .agg(F.collect_set(F.struct("start", "stop")).alias("ranges")))
     kinds = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
@@ -277,4 +292,5 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         return pa.array([dict(zip(("n_bytes", "n_removed", "n_spans", "kept"), row)) for row in rows], kinds)
 
     return (texts.join(ranges, "doc_id", "left")
-            .select("doc_id", cut.asNondeterministic()("text", "ranges").alias("left")).select("doc_id", "left.*"))
+            .select("_id", cut.asNondeterministic()("text", "ranges").alias("left"))
+            .select(F.col("_id").alias("doc_id"), "left.*"))
