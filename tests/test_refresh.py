@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from matchday.plans import dashboard, landing, loading, reports, teams
-from matchday.plans.refresh import STEPS, DailyRefresh, current_table
+from matchday.plans.refresh import SEED, STEPS, DailyRefresh, current_table
 from matchday.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -129,6 +130,24 @@ def test_syncs_load_one_by_one_and_once(spark, tmp_path):
     assert again == report and _same(run.read("matches"), merged)
 
 
+def test_many_syncs_load_in_one_run_with_a_report_for_each(spark, tmp_path):
+    # Made-up documents: match 5 is refused until its team 2 has been sent, then stored, left alone and changed.
+    for sync_id, (team_ids, status) in enumerate([([1], "TIMED"), ([1, 2], "TIMED"), ([1], "TIMED"), ([1], "FINISHED")], 1):
+        match = {"id": 5, "homeTeam": {"id": 1}, "awayTeam": {"id": 2}, "status": status}
+        for endpoint, body in {"competition": {"id": 10}, "matches": {"matches": [match]},
+                               "teams": {"teams": [{"id": i, "name": f"Team {i}"} for i in team_ids]}}.items():
+            folder = tmp_path / "landed" / f"sync_id={sync_id}" / "code=PL" / f"endpoint={endpoint}"
+            folder.mkdir(parents=True)
+            (folder / "0.json").write_text(json.dumps(body))
+    warehouse = str(tmp_path / "warehouse")
+    report = {(r.sync_id, r.table_name): (r.inserted, r.changed, r.unchanged)
+              for r in landing.load_syncs(spark, str(tmp_path / "landed"), warehouse).collect()}
+    assert len(report) == 4 * 4
+    assert [report[n, "matches"] for n in range(1, 5)] == [(0, 0, 0), (1, 0, 0), (0, 0, 1), (0, 1, 0)]
+    assert [report[n, "teams"] for n in range(1, 5)] == [(1, 0, 0), (1, 0, 1), (0, 0, 1), (0, 0, 1)]
+    assert DailyRefresh(spark, warehouse, "").keyed("matches").versions() == [SEED, 4]
+
+
 def test_dashboard_pages_come_from_the_refreshed_tables(spark, tmp_path):
     tables_dir, warehouse = os.path.join(data_root(), "sf0.001"), str(tmp_path / "warehouse")
     pages = dashboard.refresh_dashboard(spark, tables_dir, warehouse).collect()
