@@ -40,7 +40,8 @@ def prior_form_features(matches: DataFrame, recent_days: int = 60) -> DataFrame:
     holds a team's raw games), joined back on (team, day).  A match only sees
     games of strictly earlier days, never itself or anything later.
     """
-    m = distinct_matches(matches).where(F.col("match_date").isNotNull())
+    m = distinct_matches(matches.where(F.col("match_date").isNotNull()).select(
+        "id", "status", "match_date", "home_team_id", "away_team_id", "home_goals", "away_goals", "winner"))
     done = (F.col("status") == "FINISHED") & F.col("winner").isin(*LABELS)
     both = F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
 
@@ -75,8 +76,8 @@ def prior_form_features(matches: DataFrame, recent_days: int = 60) -> DataFrame:
         F.coalesce(F.try_divide(F.col("c_gf"), F.col("c_scored")), F.lit(1.3)).alias("gf"),
         F.coalesce(F.try_divide(F.col("c_ga"), F.col("c_scored")), F.lit(1.3)).alias("ga"),
         F.coalesce(F.try_divide(F.col("r_pts"), F.col("r_g")), F.lit(1.3)).alias("recent_ppg"))
-    wide = feats.groupBy("id").pivot("prefix", ["h", "a"]).agg(
-        *[F.first(c).alias(c) for c in ["games", "ppg", "gf", "ga", "recent_ppg"]])
+    wide = feats.groupBy("id").agg(*[F.max(F.when(F.col("prefix") == p, F.col(c))).alias(f"{p}_{c}")
+                                     for p in ("h", "a") for c in ("games", "ppg", "gf", "ga", "recent_ppg")])
     wide = wide.select("id", *[F.coalesce(F.col(f"{p}_{c}"), F.lit(0.0 if c == "games" else 1.3))
                                .cast("double").alias(f"{p}_{c}")
                                for p in ("h", "a")
@@ -126,15 +127,15 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
     finished matches, the log loss of constant base rates on the same
     matches, and the sizes.
     """
-    features = _store(matches, "outcome-features").put(prior_form_features(matches))
-    m = distinct_matches(matches)
-    labelled = (m.where((F.col("status") == "FINISHED") & F.col("winner").isin(*LABELS)
-                        & F.col("match_date").isNotNull())
-                .select("id", "match_date",
-                        F.when(F.col("winner") == "HOME_TEAM", 0)
-                         .when(F.col("winner") == "DRAW", 1).otherwise(2)
-                         .cast("double").alias("label"))
-                .join(features, "id"))
+    label = F.when((F.col("status") == "FINISHED") & F.col("match_date").isNotNull(),
+                   F.when(F.col("winner") == "HOME_TEAM", 0.0).when(F.col("winner") == "DRAW", 1.0)
+                    .when(F.col("winner") == "AWAY_TEAM", 2.0))
+    m = distinct_matches(matches.select("id", "status", "match_date", "winner")).select(
+        "id", "match_date", label.alias("label"), F.col("status").isin("SCHEDULED", "TIMED").alias("upcoming"))
+    # Every fit reads its examples several times, so they are joined once and written.
+    examples = _store(matches, "outcome-examples").put(
+        m.where("upcoming or label is not null").join(prior_form_features(matches), "id", "left"), pin=True)
+    labelled = examples.where(F.col("label").isNotNull() & F.col("h_games").isNotNull())
     micros = epoch_micros(F.col("match_date"))
     cutoff = labelled.select(F.percentile_approx(micros, 1.0 - holdout_share, 10_000)).first()[0]
     train, held = labelled.where(micros <= cutoff), labelled.where(micros > cutoff)
@@ -165,8 +166,7 @@ def fit_outcome_model(matches: DataFrame, holdout_share: float = 0.1):
         "reg_param double")
 
     final = make_model(reg).fit(labelled)
-    upcoming = (m.where(F.col("status").isin("SCHEDULED", "TIMED")).select("id")
-                .join(features, "id", "left").na.fill(0.0))
+    upcoming = examples.where("upcoming").select("id", *FEATURES).na.fill(0.0)
     scored = final.transform(upcoming).select("id", vector_to_array("probability").alias("p"))
     predictions = scored.select(
         "id", F.col("p")[0].alias("p_home"), F.col("p")[1].alias("p_draw"),
