@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import models
 from matchday.operators.matches import finished_matches
+from matchday.operators.models import LABELS
 from matchday.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -28,6 +29,21 @@ def test_outcome_model_beats_base_rates(spark):
     assert bad == 0
 
 
+def test_outcome_examples_are_joined_once(spark):
+    # Made-up season: five teams, one match a day.
+    result = F.element_at(F.array(*map(F.lit, LABELS)), (F.col("id") % 3 + 1).cast("int"))
+    matches = spark.range(60).select(
+        "id", F.when(F.col("id") < 50, "FINISHED").otherwise("TIMED").alias("status"),
+        F.date_add(F.lit("2024-08-01").cast("date"), F.col("id").cast("int")).cast("timestamp_ntz").alias("match_date"),
+        (F.col("id") % 5).alias("home_team_id"), ((F.col("id") + 1) % 5).alias("away_team_id"),
+        F.lit(1).alias("home_goals"), F.lit(1).alias("away_goals"), F.when(F.col("id") < 50, result).alias("winner"))
+    predictions, report = models.fit_outcome_model(matches)
+    assert report.first()["n_train"] + report.first()["n_holdout"] == 50
+    assert predictions.count() == 10
+    plan = predictions._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_features_use_only_earlier_matches(spark):
     matches = read_table(spark, os.path.join(data_root(), "sf0.001"), "matches")
     feats = {r["id"]: r for r in models.prior_form_features(matches).collect()}
