@@ -68,7 +68,12 @@ def ingest_live_events(records: DataFrame, tables: StreamTables, strict: bool =
     spark = records.sparkSession
     sinks.ensure_table(spark, tables.table("live_events"), schemas.LIVE_EVENTS)
     sinks.ensure_table(spark, tables.table("event_rejects"), schemas.EVENT_REJECTS)
-    classified = src.classify(records)
+    # Batches are kept while they are stored.  Parsed structs and payloads take many times the
+    # space of flat columns, so only rejects keep their payload.
+    rejected = F.col("_reason").isNotNull()
+    classified = src.classify(records).select(
+        "topic_partition", "record_offset", "_reason", F.when(rejected, F.col("broker_time")).alias("broker_time"),
+        F.when(rejected, F.col("payload")).alias("payload"), *src.decoded_columns(F.col("_event")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -83,7 +88,7 @@ def ingest_live_events(records: DataFrame, tables: StreamTables, strict: bool =
                         f"record {first[0]['topic_partition']}:{first[0]['record_offset']} "
                         f"rejected: {first[0]['reason']}")
             valid = batch.where(F.col("_reason").isNull()).select(
-                "topic_partition", "record_offset", *src.decoded_columns(F.col("_event")))
+                "topic_partition", "record_offset", *src.DECODED_COLUMNS)
             if store is None:
                 sinks.write_batch(valid, tables.table("live_events"), batch_id)
             else:
