@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 
@@ -184,3 +185,26 @@ def test_publish_round_trip(spark):
     assert decoded.exceptAll(stored).count() == 0
     keys = published.select(F.json_object_keys("value").alias("k")).distinct().collect()
     assert {tuple(sorted(r["k"])) for r in keys} == {tuple(sorted(schemas.EVENT_KEYS))}
+
+
+def test_kept_batches_are_smaller_than_their_payloads(spark, tmp_path):
+    # Made-up events: every payload has a long key that is not stored.
+    event = {"match_id": 1, "home_team": "A", "away_team": "B", "event_type": "GOAL", "team": "A", "minute": 1,
+             "timestamp": "2025-01-01T12:00:00", "note": "?"}
+    topic = str(tmp_path / "topic")
+    (spark.range(20_000).select(F.lit(0).alias("topic_partition"), F.col("id").alias("record_offset"),
+                                F.lit("2025-01-01").cast("timestamp_ntz").alias("broker_time"),
+                                F.replace(F.lit(json.dumps(event)), F.lit("?"), F.lpad(F.col("id").cast("string"), 500, "x"))
+                                .alias("payload")).write.parquet(topic))
+    kept = []
+
+    def store(events):
+        assert events.count() == 20_000
+        infos = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        kept.append(sum(info.memSize() + info.diskSize() for info in infos))
+
+    spark.catalog.clearCache()
+    query = live.ingest_live_events(read_event_files(spark, topic), live.StreamTables(str(tmp_path / "app")),
+                                    trigger={"availableNow": True}, store=store)
+    query.awaitTermination()
+    assert 0 < sum(kept) < 20_000 * 500 / 4
