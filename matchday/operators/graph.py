@@ -112,7 +112,12 @@ def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     shuffle join of the edge list with the current vector and a grouped
     sum), then materialised below the checkpoint folder; one small job per
     pass gives the relative L1 change of the last step, and iteration stops
-    below ``tolerance``.  Adaptive execution is paused while iterating: its
+    below ``tolerance``.
+
+    A wrong total fades by the damping factor per step only, all else by how
+    fast results mix the teams.  So x starts with the total it has when no
+    team dangles, and every pass ends by scaling x to satisfy the summed
+    equation, sum(x) = 1 + d * (x of teams with out-weight).  Adaptive execution is paused while iterating: its
     per-stage re-planning costs more than it saves on these many small,
     evenly sized shuffles.
     """
@@ -141,8 +146,8 @@ def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        x = store.put(vertices.select("id", F.lit(1.0 / n).alias("x")))
-        # Each step shrinks the change at least by the damping factor, so this ends.
+        x = store.put(vertices.select("id", F.lit(1.0 / n / (1.0 - damping)).alias("x")))
+        # Each step shrinks the error at least by the damping factor, so this ends.
         total = 1.0
         while True:
             current = x
@@ -150,11 +155,13 @@ def pagerank(finished: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
                 current = step(current)
             last = step(current).join(current.select("id", F.col("x").alias("prev")), "id")
             x_full = store.put(last)
-            total, change = x_full.select(F.sum("x"),
-                                          F.sum(F.abs(F.col("x") - F.col("prev")))).first()
+            total, before, change = x_full.select(F.sum("x"), F.sum("prev"),
+                                                  F.sum(F.abs(F.col("x") - F.col("prev")))).first()
             x = x_full.select("id", "x")
             if change / total < tolerance:
                 break
+            # The last step gave total = 1 + d * (before without dangling teams).
+            x = x.withColumn("x", F.col("x") / F.lit(1.0 + before - total))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     return x.select(F.col("id").alias("team_id"), (F.col("x") / F.lit(total)).alias("score"))

@@ -6,7 +6,9 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from matchday.operators import graph
 from matchday.plans import ratings
 from matchday.sources.tables import read_table
 from tests.conftest import data_root
@@ -93,3 +95,16 @@ def test_elo_equals_sequential_replay(spark):
     assert set(got) == set(rating)
     for t in rating:
         assert abs(got[t][0] - rating[t]) < 1e-9 and got[t][1] == games[t]
+
+
+def test_strength_of_well_mixed_teams_takes_few_passes(spark, monkeypatch):
+    # Made-up results: twelve teams that all meet; the smaller id wins unless the ids add up to a multiple of three.
+    ids = spark.range(12)
+    games = ids.select(F.col("id").alias("home_team_id")).crossJoin(ids.select(F.col("id").alias("away_team_id"))).where(
+        "home_team_id < away_team_id").withColumn("winner", F.expr(
+            "if((home_team_id + away_team_id) % 3 = 0, 'AWAY_TEAM', 'HOME_TEAM')"))
+    written, put = [], graph.StepStore.put
+    monkeypatch.setattr(graph.StepStore, "put", lambda *args, **kwargs: written.append(1) or put(*args, **kwargs))
+    scores = graph.pagerank(games)
+    assert abs(scores.agg(F.sum("score")).first()[0] - 1) < 1e-9
+    assert len(written) <= 3 + 3  # teams, transitions and start, then the passes; without scaling there are seven
