@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from matchday import schemas
+from matchday.operators import projection
 from matchday.operators.projection import season_projection
 
 RESULTS = ["HOME_TEAM", "DRAW", "AWAY_TEAM"]
@@ -73,3 +76,25 @@ def test_projection_equals_enumeration(spark):
 
 def test_no_matches(spark):
     assert season_projection(spark.createDataFrame([], schemas.MATCHES)).count() == 0
+
+
+def test_seasons_that_a_team_cannot_win_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(projection, "SLICE", 5)  # every team's fixtures are played in parts
+    # Made up: each of thirty teams meets all others at home and away.
+    fixtures = spark.range(900).select(
+        "id", F.lit(1).cast("bigint").alias("competition_id"), (F.col("id") % 30).alias("home_team_id"),
+        F.floor(F.col("id") / 30).alias("away_team_id"), F.array(F.lit(0.5), F.lit(0.3), F.lit(0.2)).alias("chances"))
+    to_play = projection._sides(fixtures.where("home_team_id != away_team_id"), F.lit(0.0), F.lit(0.0))
+    contenders = spark.range(30).selectExpr("1L competition_id", "id team_id", "id % 4 points", "58L remaining")
+    got = projection._leading_seasons(contenders, to_play, 50).collect()
+
+    drawn = F.pmod(F.xxhash64("id", "season"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    gained = F.when(drawn < 0.5, F.when(F.col("at_home"), 3).otherwise(0)).when(drawn < 0.8, 1).otherwise(
+        F.when(F.col("at_home"), 0).otherwise(3))
+    finals = (to_play.withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(50)))).groupBy("team_id", "season")
+              .agg((F.sum(gained) + F.first(F.col("team_id") % 4)).alias("final")).collect())
+    want = {(r.season - 1, r.team_id): r.final for r in finals}
+    best = {season: max(p for (s, _), p in want.items() if s == season) for season in range(50)}
+    assert all(want[r.season, r.team_id] == r.final for r in got)
+    assert {k for k, p in want.items() if p == best[k[0]]} <= {(r.season, r.team_id) for r in got}
+    assert len(got) < len(want)
