@@ -72,19 +72,24 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .withColumns({"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")}))
 
 
-def _only(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows of ``df`` whose ``column`` occurs in the table ``wanted``, which holds nothing else.
+def screened(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``df`` without most of the rows whose ``column`` does not occur in ``wanted``, for use before a join.
 
-    Most other rows are dropped before the shuffle: the wanted values are
-    mapped to slots, at least sixteen for each of them, and the slots are
-    broadcast.  More than ``MAX_SCREENED`` values are joined only.
+    The wanted values, each in one row of ``wanted``, are mapped to slots, at
+    least sixteen for each of them, and the slots are broadcast.  With more
+    than ``MAX_SCREENED`` values all rows stay.
     """
     n_wanted = wanted.count()
-    if n_wanted <= MAX_SCREENED:
-        n_slots = 1 << (16 * n_wanted).bit_length()
-        slot = F.pmod(F.col(column), F.lit(n_slots)).cast("int")
-        df = df.join(F.broadcast(wanted.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
-    return df.join(wanted, column, "left_semi")
+    if n_wanted > MAX_SCREENED:
+        return df
+    n_slots = 1 << (16 * n_wanted).bit_length()
+    slot = F.pmod(F.col(column), F.lit(n_slots)).cast("int")
+    return df.join(F.broadcast(wanted.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
+
+
+def _only(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in the table ``wanted``, which holds nothing else."""
+    return screened(df, wanted, column).join(wanted, column, "left_semi")
 
 
 def marks(line: Column) -> Column:

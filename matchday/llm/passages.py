@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.llm.lines import screened
 from matchday.llm.text import utf8
 from matchday.operators.iterative import StepStore
 
@@ -45,7 +46,7 @@ RUN = "seed bigint, doc_id bigint, place bigint"
 SEED = RUN + ", nearby bigint"
 CHAIN = "doc_id bigint, first_word bigint, n_words bigint, source_id bigint, source_word bigint, source_words bigint"
 PASSAGE = CHAIN + ", similarity double, more boolean"
-SLICE = "doc_id bigint, start bigint, stop bigint, words binary"
+SLICE = "doc_id bigint, start bigint, stop bigint, here boolean, there boolean, words binary"
 SLICE_STEP = 32  # slices of a text start and end at multiples of this, so that many chains ask for the same one
 SLICE_BYTES = 16 << 20  # of slices per Arrow batch
 
@@ -185,9 +186,9 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted ranges of words of every text, which is split once for all of them."""
     def table(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.int64()] * 3 + [pa.binary()]
+        kinds = [pa.int64()] * 3 + [pa.bool_()] * 2 + [pa.binary()]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 4, kinds)], names=_names(SLICE))
+            [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * len(kinds), kinds)], names=_names(SLICE))
 
     for batch in batches:
         rows, size = [], 0
@@ -195,8 +196,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                         batch.column("wanted").to_pylist()):
             words = text.lower().split()
             for at in wanted:
-                rows.append((doc_id, at["start"], at["stop"], b" ".join(words[at["start"]:at["stop"]])))
-                size += len(rows[-1][3])
+                rows.append((doc_id, *at.values(), b" ".join(words[at["start"]:at["stop"]])))
+                size += len(rows[-1][-1])
                 if size > SLICE_BYTES:
                     yield table(rows)
                     rows, size = [], 0
@@ -207,7 +208,7 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int, store: StepSto
     """Add the words of both sides of each chain and ``margin`` words around them (``here``, ``there``).
 
     The distinct ranges per document depend on its length only, however many
-    chains lead to it.
+    chains lead to it.  Each is marked with the sides that need it.
     """
     def around(doc_id: str, first: str, size: str) -> Column:
         start = F.greatest(F.col(first) - margin, F.lit(0))
@@ -217,11 +218,13 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int, store: StepSto
 
     asking = chains.withColumns({"here_at": around("doc_id", "first_word", "n_words"),
                                  "there_at": around("source_id", "source_word", "source_words")})
-    wanted = (asking.select(F.explode(F.array("here_at", "there_at")).alias("at")).distinct()
-              .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "at.stop")).alias("wanted")))
+    sides = F.array(*(F.struct(F.col(f"{side}_at").alias("at"), F.lit(side).alias("side")) for side in ("here", "there")))
+    wanted = (asking.select(F.inline(sides)).groupBy("at")
+              .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in ("here", "there")))
+              .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "at.stop", "here", "there")).alias("wanted")))
     slices = store.put(texts.join(wanted, "doc_id").mapInArrow(_slices, SLICE))
     for side in ("there", "here"):  # "here" last: that leaves the rows spread over the documents
-        found = slices.select(F.struct("doc_id", "start", "stop").alias(f"{side}_at"), F.col("words").alias(side))
+        found = slices.where(side).select(F.struct("doc_id", "start", "stop").alias(f"{side}_at"), F.col("words").alias(side))
         asking = asking.join(found, f"{side}_at")
     return asking
 
@@ -301,7 +304,8 @@ def _first_matches(found: DataFrame, store: StepStore) -> DataFrame:
     first = (found.groupBy("seed").agg(F.min(F.struct(*found.columns[1:])).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("seed", *(F.col(f"first.{c}").alias(f"source_{c.removeprefix('doc_')}")
                                                for c in found.columns[1:])))
-    return found.join(store.put(first), "seed")
+    first = store.put(first)
+    return screened(found, first, "seed").join(first, "seed")
 
 
 def _alike_nearby() -> Column:

@@ -117,6 +117,14 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, crowded):
     assert {(r["doc_id"], r["line_no"]) for r in lines.repeated_lines(df).collect()} == want
 
 
+def test_most_rows_without_a_partner_are_dropped_before_a_join(spark, monkeypatch):
+    rows, wanted = spark.range(10_000), spark.range(5, 8)
+    left = {r.id for r in lines.screened(rows, wanted, "id").collect()}
+    assert {5, 6, 7} <= left and len(left) < 1_000
+    monkeypatch.setattr(lines, "MAX_SCREENED", 2)
+    assert lines.screened(rows, wanted, "id").count() == 10_000
+
+
 def test_edits_change_few_marks(spark):
     rng = np.random.default_rng(4)
     pairs = []
