@@ -34,7 +34,7 @@ from matchday.operators.iterative import StepStore
 
 GRAM = 40
 MANY_CONTEXTS = 1000
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17  # sorted at a time; the arrays of a larger block leave the processor's cache
 RANGE = "doc_id bigint, start bigint, stop bigint"
 
 
@@ -49,21 +49,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     sample = np.concatenate([ones, twos])
     names = _names(s[sample], s[sample + 1], s[sample + 2]) + 1
     if names.max() < len(sample):
-        order = suffix_array(names)
-        names = np.empty(len(sample), np.int64)
-        names[order] = np.arange(1, len(sample) + 1)
+        in_order = sample[suffix_array(names)]
+    else:
+        in_order = np.empty(len(sample), np.int64)
+        in_order[names - 1] = sample
     rank = np.zeros(n + 4, np.int64)
-    rank[sample] = names
-    in_order = sample[np.argsort(names, kind="stable")]
+    rank[in_order] = np.arange(1, len(sample) + 1)
     in_order = in_order[in_order < n]
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], s[rest]))]
+    rest = rest[_sorted(_key(s[rest], rank[rest + 1]))[1]]
     # How many sampled suffixes precede each of the rest: those at places 3k+1
     # compare by (symbol, rank), those at 3k+2 by (symbol, symbol, rank).
     ahead = np.arange(len(rest))
     for cover, kind in ((1, in_order[in_order % 3 == 1]), (2, in_order[in_order % 3 == 2])):
         both = np.concatenate([kind, rest])
-        key = _names(*(s[both + i] for i in range(cover)), rank[both + cover])
+        key = _key(*(s[both + i] for i in range(cover)), rank[both + cover])
         ahead = ahead + np.searchsorted(key[:len(kind)], key[len(kind):])
     result = np.full(n, -1, np.int64)
     result[ahead] = rest
@@ -71,8 +71,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return result
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Rank of each row among the distinct rows, compared column by column."""
+def _key(*columns: np.ndarray) -> np.ndarray:
+    """One number per row, in the order of the rows compared column by column."""
     key, kinds = columns[0], int(columns[0].max(initial=0)) + 1
     for column in columns[1:]:
         width = int(column.max(initial=0)) + 1
@@ -80,7 +80,26 @@ def _names(*columns: np.ndarray) -> np.ndarray:
             key = np.unique(key, return_inverse=True)[1]
             kinds = int(key.max(initial=0)) + 1
         key, kinds = key * width + column, kinds * width
-    return np.unique(key, return_inverse=True)[1]
+    return key
+
+
+def _sorted(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and their places before."""
+    bits = len(key).bit_length()
+    if int(key.max(initial=0)) >> (63 - bits):
+        order = np.argsort(key)
+        return key[order], order
+    # Sorting numbers that hold key and place is several times faster than an argsort.
+    both = np.sort(key << bits | np.arange(len(key)))
+    return both >> bits, both & ((1 << bits) - 1)
+
+
+def _names(*columns: np.ndarray) -> np.ndarray:
+    """Rank of each row among the distinct rows, compared column by column."""
+    key, order = _sorted(_key(*columns))
+    names = np.zeros(len(key), np.int64)
+    names[order[1:]] = np.cumsum(key[1:] != key[:-1])
+    return names
 
 
 def _window(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -179,14 +198,16 @@ def repeated_in(pieces: list[tuple[int, int, bytes]], length: int) -> list[tuple
 
 def merge_ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int, int]]:
     """Join overlapping and touching ranges of one document; ``stops`` may come in any order."""
-    merged: list[tuple[int, int, int]] = []
+    if not len(docs):
+        return []
     order = np.lexsort((starts, docs))
-    for doc, start, stop in zip(docs[order].tolist(), starts[order].tolist(), stops[order].tolist()):
-        if merged and merged[-1][0] == doc and start <= merged[-1][2]:
-            merged[-1] = (doc, merged[-1][1], max(stop, merged[-1][2]))
-        else:
-            merged.append((doc, start, stop))
-    return merged
+    docs, starts, stops = docs[order], starts[order], stops[order]
+    # Each document's places are moved behind those of the one before, so that one running maximum serves all.
+    shift = np.cumsum(np.concatenate([[0], docs[1:] != docs[:-1]])) * (int(stops.max()) + 1)
+    reached = np.maximum.accumulate(stops + shift)
+    first = np.flatnonzero(np.concatenate([[True], (starts + shift)[1:] > reached[:-1]]))
+    last = np.concatenate([first[1:], [len(docs)]]) - 1
+    return list(zip(docs[first].tolist(), starts[first].tolist(), (reached - shift)[last].tolist()))
 
 
 def _sort_suffixes(length: int):

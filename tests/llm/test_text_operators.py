@@ -58,6 +58,16 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text.strip()) for r in left) == sorted([(0, a), (0, b), (1, c), (1, rows[-1][1])])
 
 
+def test_suffixes_are_sorted_and_ranges_merged():
+    rng = np.random.default_rng(3)
+    for kinds in (1, 2, 4, 200):
+        for size in range(40):
+            text = rng.integers(1, kinds + 1, size)
+            assert list(suffixes.suffix_array(text)) == sorted(range(size), key=lambda i: tuple(text[i:]))
+    docs, starts, stops = np.array([[2, 5, 9], [1, 0, 4], [2, 0, 5], [1, 3, 4], [1, 5, 6], [-7, 8, 9]]).T
+    assert suffixes.merge_ranges(docs, starts, stops) == [(-7, 8, 9), (1, 0, 4), (1, 5, 6), (2, 0, 9)]
+
+
 def test_repeated_strings_equal_brute_force(corpus):
     got = {r["doc_id"]: r for r in suffixes.without_repeats(corpus).collect()}
     seen = set()
