@@ -28,7 +28,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.llm.lines import screened
 from matchday.llm.text import utf8
 from matchday.operators.iterative import StepStore
 
@@ -298,14 +297,16 @@ def _extended(min_words: int, min_similarity: float, margin: int):
     return extend
 
 
-def _first_matches(found: DataFrame, store: StepStore) -> DataFrame:
-    """The rows whose ``seed`` occurs more than once, with the place of its first occurrence."""
-    # Written first, so that the join can split a seed that very many documents have.
-    first = (found.groupBy("seed").agg(F.min(F.struct(*found.columns[1:])).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("seed", *(F.col(f"first.{c}").alias(f"source_{c.removeprefix('doc_')}")
-                                               for c in found.columns[1:])))
-    first = store.put(first)
-    return screened(found, first, "seed").join(first, "seed")
+def _first_matches(found: DataFrame) -> DataFrame:
+    """The rows whose ``seed`` occurs more than once, with the place of its first occurrence.
+
+    Rows move once, to the others of their seed, and are never joined.
+    """
+    columns = found.columns[1:]
+    occurrences = Window.partitionBy("seed").orderBy(*columns)
+    return (found.withColumns({**{f"source_{c.removeprefix('doc_')}": F.first(c).over(occurrences) for c in columns},
+                               "_before": F.lag("seed").over(occurrences), "_after": F.lead("seed").over(occurrences)})
+            .where("_before is not null or _after is not null").drop("_before", "_after"))
 
 
 def _alike_nearby() -> Column:
@@ -340,19 +341,21 @@ def shared_passages(docs: DataFrame, min_words: int = 50, min_similarity: float
     """
     store = StepStore(docs.sparkSession, "passages")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    found = store.put(texts.mapInArrow(_document_seeds, SEED))
-    repeated = store.put(_first_matches(found, store), pin=True)
-    runs = store.put(repeated.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
-        .mapInArrow(_seed_runs, RUN))
-    matches = (repeated.where(_alike_nearby()).drop("nearby", "source_nearby")
-               .unionByName(_first_matches(runs, store)).where("doc_id != source_id"))
+    repeated = store.put(_first_matches(texts.mapInArrow(_document_seeds, SEED)), pin=True)
+    store.free_shuffles()
+    runs = (repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("seeds"))
+            .mapInArrow(_seed_runs, RUN))
+    run_matches = store.put(_first_matches(runs).where("doc_id != source_id").drop("seed"))
+    store.free_shuffles()
+    matches = (repeated.where(_alike_nearby()).where("doc_id != source_id").drop("seed", "nearby", "source_nearby")
+               .unionByName(run_matches))
     chains = store.put(
         matches.groupBy("doc_id").agg(F.collect_set(F.struct("place", "source_id", "source_place")).alias("matches"))
         .mapInArrow(_chains, CHAIN), pin=True)
 
     margin, passages = min_words, None
     while passages is None or not chains.isEmpty():
+        store.free_shuffles()
         grown = _with_words(chains, texts, margin, store).mapInArrow(
             _extended(min_words, min_similarity, margin), PASSAGE)
         extended = store.put(_uncovered(grown), pin=True)

@@ -218,6 +218,15 @@ def test_passage_whose_parts_occur_elsewhere_is_found(spark):
     assert [tuple(r)[:6] for r in found.collect()] == [(4, 40, 60, 3, 40, 60)]
 
 
+def test_repeated_seeds_move_once(spark):
+    rows = [(7, 3, 1), (7, 1, 9), (8, 2, 2), (7, 1, 4), (9, 1, 0), (9, 1, 0)]
+    found = passages._first_matches(spark.createDataFrame(rows, passages.RUN))
+    assert sorted(map(tuple, found.collect())) == [
+        (7, 1, 4, 1, 4), (7, 1, 9, 1, 4), (7, 3, 1, 1, 4), (9, 1, 0, 1, 0), (9, 1, 0, 1, 0)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Window" in plan
+
+
 def test_edited_passages_are_found(spark):
     rng, rows = np.random.default_rng(7), []
     for i in range(100):
